@@ -12,19 +12,26 @@ from inspectra.sources import schemas
 
 CORRUPT_COLUMN = "_corrupt_record"
 
-# CSV options shared by every CSV this package writes or reads: RFC 4180
-# quoting (a quote inside a field is doubled), null as an empty unquoted
-# field and the empty string as a quoted empty field.
+# CSV options for every CSV this package writes: RFC 4180 quoting (a quote
+# inside a field is doubled); null is written as an empty unquoted field and
+# the empty string as a quoted empty field (""); white space is kept.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Reading back: an empty unquoted field is null and a quoted "" is the empty
+# string.  The parser already gives null for an empty unquoted field; the
+# null marker is set to a control character that never occurs in the data, so
+# that the quoted empty string is not also turned into null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
@@ -72,13 +79,13 @@ def read_inspections_csv(spark: SparkSession, path: str, lower_case: bool = True
     and unknown ones are text.  Records that fail to parse keep their raw text
     in ``_corrupt_record``; see :func:`parse_failures`.
     """
-    header = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
     names = [normalize_header(h).lower() if lower_case else normalize_header(h) for h in header]
     known = {f.name: f.dataType for f in schemas.INSPECTIONS.fields}
     fields = [T.StructField(n, known.get(n, T.StringType())) for n in names]
     fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
     df = (
-        spark.read.options(**CSV_OPTIONS)
+        spark.read.options(**CSV_READ_OPTIONS)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("enforceSchema", "true")
@@ -96,7 +103,7 @@ def parse_failures(df: DataFrame) -> DataFrame:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headered CSV folder written by this package, with a given schema."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
