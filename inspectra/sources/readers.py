@@ -97,8 +97,13 @@ def read_inspections_csv(spark: SparkSession, path: str, lower_case: bool = True
 
 
 def parse_failures(df: DataFrame) -> DataFrame:
-    """One row with the number of records that failed to parse."""
-    return df.agg(F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("n_failed"))
+    """One row with the number of records that failed to parse.
+
+    The count refers to every column, so the parser converts all of them (a
+    pruned read checks only the columns a query needs).
+    """
+    every = F.hash(*[F.col(c) for c in df.columns if c != CORRUPT_COLUMN])
+    return df.agg(F.count(F.when(F.col(CORRUPT_COLUMN).isNotNull(), every)).alias("n_failed"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
