@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
 from inspectra.operators import (
-    clusters, estimate, features, linkage, models, prepare, profiles, quality, sampling, selection,
+    clusters, estimate, features, linkage, models, prepare, profiles, quality, ratings, sampling,
+    selection,
 )
 from inspectra.plans import flows
 from inspectra.session import materialize, new_output_dir
@@ -446,3 +447,26 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.listing_latest_by_id(flows.responses(spark, data_dir))
+
+
+# ------------------------------------------------------- ratings and inspections
+
+def _listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    insp = flows.inspections(spark, data_dir)
+    resp = flows.responses(spark, data_dir)
+    edges = clusters.link_edges(insp, resp)
+    history = ratings.establishment_history(insp)
+    listings = quality.listing_latest_by_id(resp)
+    return materialize(ratings.listing_history(edges, history, listings), "listing-history")
+
+
+def rating_from_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted rating of every linked listing from its establishments' inspection
+    history, with the held-out RMSE beside the RMSE of predicting the mean."""
+    scored, metrics = ratings.predict_ratings(_listing_history(spark, data_dir))
+    return scored.crossJoin(F.broadcast(metrics.select("rmse", "baseline_rmse")))
+
+
+def rating_bias_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose rating is far from what their inspection history predicts."""
+    return ratings.rating_bias(_listing_history(spark, data_dir))
