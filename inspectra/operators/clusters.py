@@ -26,9 +26,9 @@ def link_edges(inspections: DataFrame, responses: DataFrame) -> DataFrame:
         "camis", C.title_case("dba").alias("name"),
         C.build_address("building", "street").alias("address"), "phone",
     ).where(F.col("address").isNotNull()).distinct()
-    lst = listing_occurrences(responses).where(
+    lst = listing_occurrences(responses, ["id", "address1", "listing_name", "display_phone"]).where(
         F.col("address1").isNotNull() & F.col("id").isNotNull()
-    ).select("id", "address1", "listing_name", "display_phone").distinct()
+    ).distinct()
     pairs = link_key_pairs(
         ins.select("address", "name", "phone").distinct(),
         lst.select("address1", "listing_name", "display_phone").distinct(),

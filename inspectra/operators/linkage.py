@@ -28,8 +28,8 @@ def _inspection_side(inspections: DataFrame) -> DataFrame:
 
 def _listing_side(responses: DataFrame) -> DataFrame:
     """Distinct listing-side link columns of businesses that have an address."""
-    occ = listing_occurrences(responses)
-    return occ.where(F.col("address1").isNotNull()).select(*LINKED_LISTING_SIDE).distinct()
+    occ = listing_occurrences(responses, LINKED_LISTING_SIDE)
+    return occ.where(F.col("address1").isNotNull()).distinct()
 
 
 def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy",
@@ -117,8 +117,8 @@ def name_match_pairs(inspections: DataFrame, responses: DataFrame, ratio: float
     """The name test for every distinct (name, listing_name) found at one address."""
     ins = normalize_inspections(inspections).where(F.col("address").isNotNull())
     ins = ins.select("address", "name").distinct()
-    lst = listing_occurrences(responses).where(F.col("address1").isNotNull())
-    lst = lst.select("address1", "listing_name").distinct()
+    lst = listing_occurrences(responses, ["address1", "listing_name"])
+    lst = lst.where(F.col("address1").isNotNull()).distinct()
     pairs = ins.join(lst, F.col("address") == F.col("address1"), "inner").select(
         "name", "listing_name"
     ).distinct()

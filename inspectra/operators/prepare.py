@@ -36,44 +36,60 @@ def normalize_inspections(inspections: DataFrame) -> DataFrame:
     )
 
 
+# Each listing field as an array over a response's businesses.  Reading a
+# field through these arrays lets the Parquet scan read only the nested
+# fields a job uses (exploding whole business structs would read them all).
+LISTING_FIELD_ARRAYS = {
+    "food": lambda: F.transform(F.col("businesses.categories"), lambda c: c["title"]),
+    "latitude": lambda: F.col("businesses.coordinates.latitude"),
+    "longitude": lambda: F.col("businesses.coordinates.longitude"),
+    "display_phone": lambda: F.col("businesses.display_phone"),
+    "distance": lambda: F.col("businesses.distance"),
+    "id": lambda: F.col("businesses.id"),
+    "is_closed": lambda: F.col("businesses.is_closed"),
+    "listing_name": lambda: F.col("businesses.name"),
+    "price": lambda: F.col("businesses.price"),
+    "rating": lambda: F.col("businesses.rating"),
+    "review_count": lambda: F.col("businesses.review_count"),
+    "address1": lambda: F.col("businesses.location.address1"),
+    "city": lambda: F.col("businesses.location.city"),
+    "country": lambda: F.col("businesses.location.country"),
+    "state": lambda: F.col("businesses.location.state"),
+    "zip_code": lambda: F.col("businesses.location.zip_code"),
+}
+
+
+def listing_fields(responses: DataFrame, fields=None, keep=(), position: str | None = None) -> DataFrame:
+    """One row per business of every response with the chosen listing ``fields``.
+
+    ``keep`` names response columns to carry; ``position`` names a column for
+    the business's 0-based place in the response.  Null or empty
+    ``businesses`` arrays give no rows; nothing is deduplicated.
+    """
+    fields = list(fields or FLAT_LISTING_COLUMNS)
+    zipped = F.arrays_zip(*[LISTING_FIELD_ARRAYS[f]().alias(f) for f in fields])
+    if position:
+        exploded = responses.select(*keep, F.posexplode(zipped).alias(position, "_b"))
+        head = [*keep, F.col(position).cast("int").alias(position)]
+    else:
+        exploded = responses.select(*keep, F.explode(zipped).alias("_b"))
+        head = list(keep)
+    return exploded.select(*head, *[F.col("_b")[f].alias(f) for f in fields])
+
+
 def explode_listings(responses: DataFrame) -> DataFrame:
     """One row per returned business, with its response and 0-based rank."""
-    return responses.select(
-        "request_id", "fetched_at", F.posexplode("businesses").alias("position", "b")
-    ).select(
-        "request_id",
-        "fetched_at",
-        F.col("position").cast("int").alias("position"),
-        F.col("b.id").alias("business_id"),
-        F.col("b.name").alias("business_name"),
-        F.col("b.distance").alias("distance"),
+    rows = listing_fields(responses, ["id", "listing_name", "distance"],
+                          keep=("request_id", "fetched_at"), position="position")
+    return rows.select(
+        "request_id", "fetched_at", "position", F.col("id").alias("business_id"),
+        F.col("listing_name").alias("business_name"), "distance",
     )
 
 
-def listing_occurrences(responses: DataFrame) -> DataFrame:
-    """Every business of every response, flattened to the sixteen listing fields.
-
-    Null or empty ``businesses`` arrays give no rows; nothing is deduplicated.
-    """
-    b = F.col("b")
-    return responses.select(F.explode("businesses").alias("b")).select(
-        b["categories"]["title"].alias("food"),
-        b["coordinates"]["latitude"].alias("latitude"),
-        b["coordinates"]["longitude"].alias("longitude"),
-        b["display_phone"].alias("display_phone"),
-        b["distance"].alias("distance"),
-        b["id"].alias("id"),
-        b["is_closed"].alias("is_closed"),
-        b["name"].alias("listing_name"),
-        b["price"].alias("price"),
-        b["rating"].alias("rating"),
-        b["review_count"].alias("review_count"),
-        b["location"]["address1"].alias("address1"),
-        b["location"]["city"].alias("city"),
-        b["location"]["country"].alias("country"),
-        b["location"]["state"].alias("state"),
-        b["location"]["zip_code"].alias("zip_code"),
-    )
+def listing_occurrences(responses: DataFrame, fields=None) -> DataFrame:
+    """Every business of every response, flattened to listing fields (all sixteen by default)."""
+    return listing_fields(responses, fields)
 
 
 def flat_listings(responses: DataFrame) -> DataFrame:
@@ -163,7 +179,7 @@ def late_records(df: DataFrame, max_lag_days: int = 90) -> DataFrame:
 
 
 __all__ = [
-    "normalize_inspections", "explode_listings", "listing_occurrences", "flat_listings",
+    "normalize_inspections", "listing_fields", "explode_listings", "listing_occurrences", "flat_listings",
     "scrub_delimiters", "filter_graded", "exclude_inspection_types", "drop_incomplete",
     "valid_violations", "recover_grades", "late_records",
 ]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
+from inspectra.operators.prepare import listing_fields
 
 # Grade letters an inspection row may carry: A, B, C; P (pending),
 # Z (grade pending), N (not yet graded).
@@ -56,18 +57,16 @@ def listing_latest_by_id(responses: DataFrame) -> DataFrame:
     partial aggregations, so an id seen in millions of responses is reduced
     map-side.
     """
-    b = F.col("b")
-    occ = responses.select(
-        "request_id", "fetched_at", F.posexplode("businesses").alias("position", "b")
-    ).where(b["id"].isNotNull())
+    fields = ["id", "listing_name", "display_phone", "address1", "price", "rating", "review_count",
+              "is_closed"]
+    occ = listing_fields(responses, fields, keep=("request_id", "fetched_at"), position="position")
+    occ = occ.where(F.col("id").isNotNull())
     version = F.struct(
         F.col("fetched_at"), F.col("request_id"), (-F.col("position")).alias("neg_position"),
-        b["name"].alias("name"), b["display_phone"].alias("display_phone"),
-        b["location"]["address1"].alias("address1"), b["price"].alias("price"),
-        b["rating"].alias("rating"), b["review_count"].alias("review_count"),
-        b["is_closed"].alias("is_closed"),
+        F.col("listing_name").alias("name"), "display_phone", "address1", "price", "rating",
+        "review_count", "is_closed",
     )
-    per_response = occ.select(b["id"].alias("id"), "request_id", version.alias("v")).groupBy(
+    per_response = occ.select("id", "request_id", version.alias("v")).groupBy(
         "id", "request_id"
     ).agg(F.max("v").alias("v"))
     per_id = per_response.groupBy("id").agg(

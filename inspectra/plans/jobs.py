@@ -382,7 +382,7 @@ def late_record_quarantine(spark: SparkSession, data_dir: str, max_lag_days: int
 
 def phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     insp = flows.inspections(spark, data_dir).select(F.col("phone").alias("raw"))
-    lst = prepare.listing_occurrences(flows.responses(spark, data_dir)).select(
+    lst = prepare.listing_occurrences(flows.responses(spark, data_dir), ["display_phone"]).select(
         F.col("display_phone").alias("raw")
     )
     values = insp.unionByName(lst).where(F.col("raw").isNotNull()).distinct()
@@ -390,7 +390,7 @@ def phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    values = prepare.listing_occurrences(flows.responses(spark, data_dir)).select("price").distinct()
+    values = prepare.listing_occurrences(flows.responses(spark, data_dir), ["price"]).distinct()
     return values.select("price", C.price_tier("price").alias("price_tier"))
 
 
@@ -421,7 +421,9 @@ def code_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def string_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    prices = prepare.listing_occurrences(flows.responses(spark, data_dir)).select(F.col("price").alias("text"))
+    prices = prepare.listing_occurrences(flows.responses(spark, data_dir), ["price"]).select(
+        F.col("price").alias("text")
+    )
     grades = flows.inspections(spark, data_dir).select(F.col("grade").alias("text"))
     values = prices.unionByName(grades).distinct()
     return values.select("text", C.string_number("text").alias("value"))
