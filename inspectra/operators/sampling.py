@@ -97,6 +97,19 @@ def repeat_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFrame:
     return outer.select(*cols, F.explode(F.array_repeat(F.lit(0), size.cast("int"))).alias("_x")).drop("_x")
 
 
+def prefix_for_rows(rows: int, rows_per_bucket: int = 2048, max_chars: int = 4) -> int:
+    """Hash-prefix length giving about ``rows_per_bucket`` rows per bucket.
+
+    Capped at ``max_chars`` so the broadcast bucket plan stays within
+    groups x 16^max_chars rows (65,536 buckets per group at 4); at that cap a
+    group of 10^10 rows still cuts inside a bucket of about 150,000 rows.
+    """
+    chars = 1
+    while chars < max_chars and rows > rows_per_bucket * 16 ** chars:
+        chars += 1
+    return chars
+
+
 def balance_hash(seed: str = "42") -> Column:
     """md5 of the seed and the identifying columns, '|'-joined, nulls skipped."""
     parts = [F.lit(seed)] + [F.col(c) for c in BALANCE_HASH_COLUMNS]
@@ -110,7 +123,9 @@ def balanced_sample(graded: DataFrame, seed: str = "42", minority: str = "C",
     """Equal-size samples of each class, then rows without price or score dropped.
 
     n is the number of rows of the ``minority`` class; each class keeps its
-    first min(n, size) rows in the order of :func:`balance_hash`.
+    first min(n, size) rows in the order of :func:`balance_hash`.  Any
+    ``prefix_chars`` gives the same rows; :func:`prefix_for_rows` picks one
+    suited to the input size.
     """
     rows = graded.where(F.col("grade").isin(*classes)).select(*LINKED_COLUMNS)
     # n is the minority class size, taken from the per-class counts so that

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inspectra.operators import linkage, prepare, profiles, sampling
+from inspectra.session import materialize
 from inspectra.sources import readers
 
 
@@ -45,7 +46,20 @@ def graded_rows(linked: DataFrame) -> DataFrame:
 
 
 def balanced_rows(linked: DataFrame) -> DataFrame:
-    return sampling.balanced_sample(graded_rows(linked))
+    """The balanced sample of the graded rows.
+
+    The graded rows are written once, so the sampler's passes read them
+    instead of recomputing recovery, and their row count (a Parquet footer
+    read) sizes the hash buckets.
+    """
+    graded = materialize(graded_rows(linked), "graded")
+    prefix = sampling.prefix_for_rows(graded.count())
+    return sampling.balanced_sample(graded, prefix_chars=prefix)
+
+
+def linked_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked rows written to the shared folder, for jobs that read them more than once."""
+    return materialize(linked_rows(spark, data_dir), "linked")
 
 
 def balanced_joint_counts(linked: DataFrame) -> DataFrame:

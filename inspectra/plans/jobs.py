@@ -77,11 +77,11 @@ def code_listing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------ recover, balance, profile
 
 def graded_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.graded_rows(flows.linked_rows(spark, data_dir))
+    return flows.graded_rows(flows.linked_once(spark, data_dir))
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.balanced_rows(flows.linked_rows(spark, data_dir))
+    return flows.balanced_rows(flows.linked_once(spark, data_dir))
 
 
 def violation_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def violation_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _restaurants_and_weights(spark: SparkSession, data_dir: str):
-    linked = materialize(flows.linked_rows(spark, data_dir), "linked")
+    linked = flows.linked_once(spark, data_dir)
     joint = materialize(flows.balanced_joint_counts(linked), "code-weights")
     rollup = linkage.restaurant_rollup(linked)
     code_counts = linkage.restaurant_code_counts(linked)
