@@ -189,12 +189,15 @@ def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return selection.select_by_chi_square(forest_features(spark, data_dir), features.FULL_FEATURES)
+    """Chi-square dependence of each training feature on the grade label; the
+    features are written once because the statistic reads them in several passes."""
+    rows = materialize(forest_features(spark, data_dir), "forest-features")
+    return selection.select_by_chi_square(rows, features.FULL_FEATURES)
 
 
 def vector_index(spark: SparkSession, data_dir: str, max_categories: int = 4) -> DataFrame:
-    return features.vector_index(forest_features(spark, data_dir), features.FULL_FEATURES,
-                                 max_categories)
+    rows = materialize(forest_features(spark, data_dir), "forest-features")
+    return features.vector_index(rows, features.FULL_FEATURES, max_categories)
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
