@@ -124,6 +124,11 @@ def exclude_inspection_types(df: DataFrame, patterns=EXCLUDED_TYPE_PATTERNS,
     return df.where(keep)
 
 
+def filter_class(df: DataFrame, grade: str, column: str = "grade") -> DataFrame:
+    """The rows of one grade."""
+    return df.where(F.col(column) == grade)
+
+
 def drop_incomplete(df: DataFrame, columns=("price", "score")) -> DataFrame:
     """Drop rows where any of ``columns`` is null (an empty string is kept)."""
     return df.dropna(subset=list(columns))
@@ -180,6 +185,6 @@ def late_records(df: DataFrame, max_lag_days: int = 90) -> DataFrame:
 
 __all__ = [
     "normalize_inspections", "listing_fields", "explode_listings", "listing_occurrences", "flat_listings",
-    "scrub_delimiters", "filter_graded", "exclude_inspection_types", "drop_incomplete",
+    "scrub_delimiters", "filter_graded", "exclude_inspection_types", "filter_class", "drop_incomplete",
     "valid_violations", "recover_grades", "late_records",
 ]

@@ -136,6 +136,11 @@ def balanced_sample(graded: DataFrame, seed: str = "42", minority: str = "C",
     return sample.dropna(subset=["price", "score"])
 
 
+def first_n(df: DataFrame, n: int, order) -> DataFrame:
+    """The first ``n`` rows in a given order (a top-n, planned as a bounded sort per task)."""
+    return df.orderBy(*order).limit(n)
+
+
 def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, every subset equally likely.
 
