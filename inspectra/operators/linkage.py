@@ -1,17 +1,18 @@
 """Linking inspection rows to listings, and rolling linked rows up per restaurant.
 
 A link needs equal addresses and either equal phone digits or a loose name
-match.  The match test runs once per distinct *key pair*
-(address, name, phone) x (address1, listing_name, display_phone) at one
-address, not once per row pair: both sides are first reduced to their
-distinct link keys, the keys are joined on the address (a hash equi-join, so
-no nested loop), and only then are the matching key pairs expanded back to
-rows.  A busy address therefore costs (establishments x listings) predicate
-evaluations, however many violation rows it has.
+match.  Matching runs on distinct link *keys*, (address, name, phone) and
+(address1, listing_name, display_phone), not on rows: both sides are first
+reduced to their distinct keys, matching key pairs are found with equi-joins
+(see :func:`link_key_pairs`), and only then are the pairs expanded back to
+rows.  A busy address therefore costs work in its keys and their shared
+tokens, however many violation rows it has.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +33,38 @@ def _listing_side(responses: DataFrame) -> DataFrame:
     return occ.where(F.col("address1").isNotNull()).distinct()
 
 
+def trivial_name_length(ratio: float, min_matches: int = 0) -> int:
+    """The largest token count for which the name test needs no shared token.
+
+    With ``ratio`` 0.8 a name of at most one token matches every name.
+    Returns -1 when every match needs a shared token.
+    """
+    if min_matches > 0:
+        return -1
+    if ratio <= 0:
+        raise ValueError("ratio must be positive")
+    length = -1
+    while math.floor(ratio * (length + 1)) == 0:
+        length += 1
+    return length
+
+
 def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy",
                    ratio: float = 0.8, min_matches: int = 0) -> DataFrame:
     """Matching key pairs at one address.
 
     ``ins_keys`` has (address, name, phone), ``lst_keys`` has
     (address1, listing_name, display_phone), both distinct.  ``mode`` is
-    'fuzzy' (phone digits or name) or 'exact' (phone digits only).  The phone
-    digits and name tokens are computed once per key, before the join.
+    'fuzzy' (phone digits or name) or 'exact' (phone digits only).
+
+    No step compares all keys at an address with each other:
+
+    - phone matches are an equi-join on (address, phone digits);
+    - a name too short to need a shared token (one token, with the default
+      ratio) matches every name at its address, so those pairs are links by
+      definition and are joined on the address alone;
+    - every other name match shares at least one token, so candidates come
+      from an equi-join on (address, token) and the exact test runs on them.
     """
     left = ins_keys.select(
         "address", "name", "phone",
@@ -51,16 +76,30 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
         C.phone_digits("display_phone").alias("_ldigits"),
         C.name_tokens("listing_name").alias("_ltokens"),
     )
-    phone_match = F.col("_digits") == F.col("_ldigits")
+    out_cols = ["address", "name", "phone", "listing_name", "display_phone"]
+    by_phone = left.join(
+        right, (F.col("address") == F.col("address1")) & (F.col("_digits") == F.col("_ldigits"))
+    ).select(*out_cols)
     if mode == "exact":
-        residual = phone_match
-    elif mode == "fuzzy":
-        residual = phone_match | C.same_name_tokens("_tokens", "_ltokens", ratio, min_matches)
-    else:
+        return by_phone
+    if mode != "fuzzy":
         raise ValueError(f"unknown link mode {mode!r}")
-    return left.join(right, (F.col("address") == F.col("address1")) & residual, "inner").select(
-        "address", "name", "phone", "listing_name", "display_phone"
-    )
+
+    short = trivial_name_length(ratio, min_matches)
+    on_address = F.col("address") == F.col("address1")
+    short_left = left.where(F.size("_tokens") <= short).join(right, on_address).select(*out_cols)
+    short_right = left.join(right.where(F.size("_ltokens") <= short), on_address).select(*out_cols)
+
+    def token_rows(df, tokens, name):
+        return df.withColumn(name, F.explode(F.array_distinct(F.filter(tokens, lambda t: t != ""))))
+
+    long_left = token_rows(left.where(F.size("_tokens") > short), F.col("_tokens"), "_token")
+    long_right = token_rows(right.where(F.size("_ltokens") > short), F.col("_ltokens"), "_ltoken")
+    candidates = long_left.join(
+        long_right, on_address & (F.col("_token") == F.col("_ltoken"))
+    ).select(*out_cols, "_tokens", "_ltokens").dropDuplicates(out_cols)
+    by_name = candidates.where(C.same_name_tokens("_tokens", "_ltokens", ratio, min_matches)).select(*out_cols)
+    return by_phone.unionByName(short_left).unionByName(short_right).unionByName(by_name).distinct()
 
 
 def link(inspections: DataFrame, responses: DataFrame, mode: str = "fuzzy",

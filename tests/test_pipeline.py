@@ -145,3 +145,42 @@ def test_grade_distribution_sums(spark, odd_dir):
     dist = profiles.grade_distribution(insp)
     assert dist.agg(F.sum("n_rows")).first()[0] == insp.count()
     assert Counter(r.grade for r in dist.collect())[None] == 1
+
+
+def brute_pairs(ins, lst, ratio, min_matches):
+    import math
+    import re
+
+    def tokens(s):
+        return re.split(r"[ \t\n\x0b\f\r]+", re.sub(r"[ \t\n\x0b\f\r]+$", "", s or ""))
+
+    def digits(s):
+        return re.sub(r"[^0-9]", "", s or "")
+
+    out = set()
+    for a, n, p in ins:
+        for a1, ln, dp in lst:
+            if a is None or a != a1:
+                continue
+            ta, tb = tokens(n), tokens(ln)
+            overlap = sum(min(ta.count(t), tb.count(t)) for t in set(ta) if t != "")
+            need = max(math.floor(ratio * min(len(ta), len(tb))), min_matches)
+            if digits(p) == digits(dp) or overlap >= need:
+                out.add((a, n, p, ln, dp))
+    return out
+
+
+def test_blocked_key_matching_equals_all_pairs(spark):
+    # Names, addresses and phones made up for the test, with odd spacing,
+    # repeated tokens, empty and missing values.
+    ins = [("1 Main", "Joe Pizza", "2125550100"), ("1 Main", "Solo", None), ("1 Main", "", "x"),
+           ("1 Main", " Lead Cafe", "1"), ("1 Main", "A A B", "2"), ("2 Elm", "Taco Hut Grill", "3"),
+           ("2 Elm", None, "4"), ("3 Oak", "Big Deli", "5"), ("1 Main", "A B C D E", "6")]
+    lst = [("1 Main", "Ray Pizza", "(212) 555-0100"), ("1 Main", "joe pizza", "9"), ("1 Main", "A A D", "8"),
+           ("1 Main", "Lead Cafe", "7"), ("2 Elm", "Hut Grill Taco", "0"), ("2 Elm", "X", None),
+           ("1 Main", "A B C D X", "11"), ("1 Main", "A C D", "12"), ("4 Ash", "Big Deli", "5")]
+    ik = spark.createDataFrame(ins, "address string, name string, phone string")
+    lk = spark.createDataFrame(lst, "address1 string, listing_name string, display_phone string")
+    for ratio, mm in ((0.8, 0), (0.5, 0), (0.8, 1), (0.3, 0)):
+        got = {tuple(r) for r in linkage.link_key_pairs(ik, lk, "fuzzy", ratio, mm).collect()}
+        assert got == brute_pairs(ins, lst, ratio, mm), (ratio, mm)
