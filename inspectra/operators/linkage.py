@@ -244,3 +244,53 @@ def restaurant_code_counts(linked: DataFrame, key: str = "phone") -> DataFrame:
         F.coalesce(F.col(key), F.lit("")).alias(key),
         F.coalesce(F.col("violation_code"), F.lit("")).alias("violation_code"),
     ).groupBy(key, "violation_code").agg(F.count(F.lit(1)).alias("n"))
+
+
+def establishment_rollup(inspections: DataFrame) -> DataFrame:
+    """One row per camis: greatest dba, every code (null as '', repeats kept,
+    sorted), row count, and date, score and grade of the greatest row by
+    (parsed inspection date, grade, score), nulls lowest.
+
+    As in :func:`restaurant_rollup`, codes are counted per (camis, code) first
+    so the shuffle carries counts, not rows.
+    """
+    latest = F.struct(
+        C.parse_date("inspection_date").alias("d"), F.col("grade").alias("g"), F.col("score").alias("s")
+    )
+    per_code = inspections.select(
+        "camis", "dba", F.coalesce("violation_code", F.lit("")).alias("_code"), latest.alias("_l")
+    ).groupBy("camis", "_code").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("dba").alias("dba"), F.max("_l").alias("_l")
+    )
+    per_camis = per_code.groupBy("camis").agg(
+        F.max("dba").alias("dba"),
+        F.array_sort(F.collect_list(F.struct("_code", "_n"))).alias("_codes"),
+        F.sum("_n").alias("violation_count"),
+        F.max("_l").alias("_l"),
+    )
+    codes = F.flatten(F.transform("_codes", lambda x: F.array_repeat(x["_code"], x["_n"].cast("int"))))
+    return per_camis.select(
+        "camis", "dba", codes.alias("violation_codes"),
+        F.col("violation_count").cast("bigint"),
+        F.col("_l.d").alias("latest_date"), F.col("_l.s").alias("latest_score"),
+        F.col("_l.g").alias("latest_grade"),
+    )
+
+
+def latest_graded_inspection(inspections: DataFrame) -> DataFrame:
+    """Per camis, the latest date with an A, B or C grade (dates that do not
+    parse are ignored), the greatest grade on that date and the greatest score.
+
+    Grouped per (camis, date) first, then per camis, so both steps are
+    partial aggregations.
+    """
+    d = C.parse_date("inspection_date")
+    rows = inspections.where(F.col("grade").isin(*C.GRADES) & d.isNotNull()).select(
+        "camis", d.alias("d"), "grade", "score"
+    )
+    per_date = rows.groupBy("camis", "d").agg(F.max("grade").alias("g"), F.max("score").alias("s"))
+    per_camis = per_date.groupBy("camis").agg(F.max(F.struct("d", "g", "s")).alias("x"))
+    return per_camis.select(
+        "camis", F.col("x.d").alias("latest_date"), F.col("x.g").alias("grade"),
+        F.col("x.s").alias("score"),
+    )

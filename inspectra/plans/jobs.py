@@ -257,43 +257,12 @@ def recover_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restaurant_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per establishment: greatest dba, all codes, row count, latest inspection."""
-    insp = flows.inspections(spark, data_dir)
-    latest = F.struct(
-        C.parse_date("inspection_date").alias("d"), F.col("grade").alias("g"), F.col("score").alias("s")
-    )
-    per_code = insp.select(
-        "camis", "dba", F.coalesce("violation_code", F.lit("")).alias("_code"), latest.alias("_l")
-    ).groupBy("camis", "_code").agg(
-        F.count(F.lit(1)).alias("_n"), F.max("dba").alias("dba"), F.max("_l").alias("_l")
-    )
-    per_camis = per_code.groupBy("camis").agg(
-        F.max("dba").alias("dba"),
-        F.array_sort(F.collect_list(F.struct("_code", "_n"))).alias("_codes"),
-        F.sum("_n").alias("violation_count"),
-        F.max("_l").alias("_l"),
-    )
-    codes = F.flatten(F.transform("_codes", lambda x: F.array_repeat(x["_code"], x["_n"].cast("int"))))
-    return per_camis.select(
-        "camis", "dba", codes.alias("violation_codes"),
-        F.col("violation_count").cast("bigint"),
-        F.col("_l.d").alias("latest_date"), F.col("_l.s").alias("latest_score"),
-        F.col("_l.g").alias("latest_grade"),
-    )
+    return linkage.establishment_rollup(flows.inspections(spark, data_dir))
 
 
 def latest_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each establishment's latest A, B or C graded date, with its grade and score."""
-    insp = flows.inspections(spark, data_dir)
-    d = C.parse_date("inspection_date")
-    rows = insp.where(F.col("grade").isin(*C.GRADES) & d.isNotNull()).select(
-        "camis", d.alias("d"), "grade", "score"
-    )
-    per_date = rows.groupBy("camis", "d").agg(F.max("grade").alias("g"), F.max("score").alias("s"))
-    per_camis = per_date.groupBy("camis").agg(F.max(F.struct("d", "g", "s")).alias("x"))
-    return per_camis.select(
-        "camis", F.col("x.d").alias("latest_date"), F.col("x.g").alias("grade"),
-        F.col("x.s").alias("score"),
-    )
+    return linkage.latest_graded_inspection(flows.inspections(spark, data_dir))
 
 
 def _valid(spark, data_dir):
