@@ -27,10 +27,13 @@ from inspectra.sources.schemas import INSPECTION_COLUMNS, LINKED
 # ---------------------------------------------------------------- link and roll up
 
 def link_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Linked rows, written as headered CSV; returns the written rows."""
-    linked = materialize(flows.linked_rows(spark, data_dir), "linked")
+    """Linked rows, written as headered CSV; returns the rows read back from it.
+
+    The CSV keeps nulls, empty strings, white space and doubles exactly, so the
+    file itself serves as the written table.
+    """
     out_dir = out_dir or new_output_dir(spark, "linked-csv")
-    sinks.write_csv(linked, out_dir)
+    sinks.write_csv(flows.linked_rows(spark, data_dir), out_dir)
     return readers.read_csv(spark, out_dir, LINKED)
 
 

@@ -124,3 +124,28 @@ def test_libsvm_roundtrip_job_equals_features(spark, sf_small):
 def test_linked_schema_columns():
     assert len(schemas.LINKED_COLUMNS) == 24
     assert set(schemas.LINKED_INSPECTION_SIDE) | set(schemas.LINKED_LISTING_SIDE) == set(schemas.LINKED_COLUMNS)
+
+
+def test_restaurants_file_round_trip(spark, sf_small):
+    from inspectra.functions import columns as C
+
+    rollup = jobs.restaurants(spark, sf_small)
+    out = tempfile.mkdtemp(prefix="rest-", dir="/tmp") + "/o"
+    sinks.write_restaurants_file(rollup, out)
+    text_schema = rollup.schema
+    back = spark.read.options(**readers.CSV_READ_OPTIONS).option("multiLine", "true").csv(out)
+    assert back.columns == text_schema.names
+    back = back.withColumn("violation_codes", C.unpack_codes("violation_codes"))
+    got = {r.phone: r.violation_codes for r in back.collect()}
+    for r in rollup.collect():
+        if r.violation_codes and r.violation_codes[-1] != "":
+            assert got[r.phone] == r.violation_codes
+
+
+def test_run_lists_and_writes_jobs(spark, sf_small, capsys):
+    from inspectra.plans import run
+
+    assert {"violation_code_report", "link_listings", "grade_distribution"} <= set(run.available_jobs())
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    run.main(["--data", sf_small, "--out", out, "grade_distribution"])
+    assert spark.read.parquet(f"{out}/grade_distribution").count() > 0
