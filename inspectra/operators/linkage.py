@@ -57,14 +57,19 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
     (address1, listing_name, display_phone), both distinct.  ``mode`` is
     'fuzzy' (phone digits or name) or 'exact' (phone digits only).
 
-    No step compares all keys at an address with each other:
+    No step compares all keys at an address with each other.  Every key emits
+    blocking values, and candidates are the key pairs sharing one at the same
+    address (a single equi-join):
 
-    - phone matches are an equi-join on (address, phone digits);
+    - 'p:' + its phone digits, for phone matches;
+    - 't:' + each distinct non-empty name token, since a name match between
+      names long enough to need a shared token has one;
     - a name too short to need a shared token (one token, with the default
-      ratio) matches every name at its address, so those pairs are links by
-      definition and are joined on the address alone;
-    - every other name match shares at least one token, so candidates come
-      from an equi-join on (address, token) and the exact test runs on them.
+      ratio) matches every name at its address: it emits 'l' (or 'r' on the
+      listing side) and every key of the other side emits 'l' (or 'r') too,
+      so those pairs -- links by definition -- meet.
+
+    The exact test then runs on the distinct candidates only.
     """
     left = ins_keys.select(
         "address", "name", "phone",
@@ -76,30 +81,30 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
         C.phone_digits("display_phone").alias("_ldigits"),
         C.name_tokens("listing_name").alias("_ltokens"),
     )
+    if mode not in ("exact", "fuzzy"):
+        raise ValueError(f"unknown link mode {mode!r}")
+    short = trivial_name_length(ratio, min_matches) if mode == "fuzzy" else -1
+
+    def blocks(digits, tokens, own_tag, other_tag):
+        phone = F.array(F.concat(F.lit("p:"), digits))
+        if mode == "exact":
+            return phone
+        words = F.transform(F.array_distinct(F.filter(tokens, lambda t: t != "")),
+                            lambda t: F.concat(F.lit("t:"), t))
+        own = F.when(F.size(tokens) <= short, F.array(F.lit(own_tag))).otherwise(F.array().cast("array<string>"))
+        return F.concat(phone, words, own, F.array(F.lit(other_tag)))
+
+    lb = left.withColumn("_block", F.explode(blocks(F.col("_digits"), F.col("_tokens"), "l", "r")))
+    rb = right.withColumn("_lblock", F.explode(blocks(F.col("_ldigits"), F.col("_ltokens"), "r", "l")))
     out_cols = ["address", "name", "phone", "listing_name", "display_phone"]
-    by_phone = left.join(
-        right, (F.col("address") == F.col("address1")) & (F.col("_digits") == F.col("_ldigits"))
-    ).select(*out_cols)
+    candidates = lb.join(
+        rb, (F.col("address") == F.col("address1")) & (F.col("_block") == F.col("_lblock"))
+    ).select(*out_cols, "_digits", "_ldigits", "_tokens", "_ltokens").dropDuplicates(out_cols)
+    phone_match = F.col("_digits") == F.col("_ldigits")
     if mode == "exact":
-        return by_phone
-    if mode != "fuzzy":
-        raise ValueError(f"unknown link mode {mode!r}")
-
-    short = trivial_name_length(ratio, min_matches)
-    on_address = F.col("address") == F.col("address1")
-    short_left = left.where(F.size("_tokens") <= short).join(right, on_address).select(*out_cols)
-    short_right = left.join(right.where(F.size("_ltokens") <= short), on_address).select(*out_cols)
-
-    def token_rows(df, tokens, name):
-        return df.withColumn(name, F.explode(F.array_distinct(F.filter(tokens, lambda t: t != ""))))
-
-    long_left = token_rows(left.where(F.size("_tokens") > short), F.col("_tokens"), "_token")
-    long_right = token_rows(right.where(F.size("_ltokens") > short), F.col("_ltokens"), "_ltoken")
-    candidates = long_left.join(
-        long_right, on_address & (F.col("_token") == F.col("_ltoken"))
-    ).select(*out_cols, "_tokens", "_ltokens").dropDuplicates(out_cols)
-    by_name = candidates.where(C.same_name_tokens("_tokens", "_ltokens", ratio, min_matches)).select(*out_cols)
-    return by_phone.unionByName(short_left).unionByName(short_right).unionByName(by_name).distinct()
+        return candidates.where(phone_match).select(*out_cols)
+    name_match = C.same_name_tokens("_tokens", "_ltokens", ratio, min_matches)
+    return candidates.where(phone_match | name_match).select(*out_cols)
 
 
 def link(inspections: DataFrame, responses: DataFrame, mode: str = "fuzzy",
