@@ -60,7 +60,9 @@ def code_grade_joint_counts(valid: DataFrame) -> DataFrame:
     of weights can be compared exactly.
     """
     counts = code_grade_counts(valid)
-    total = valid.agg(F.count(F.lit(1)).alias("n_total"))
+    # The total is summed from the per-code counts (one row per code), so
+    # the rows are scanned once.
+    total = counts.agg(F.sum("n_rows").alias("n_total"))
     return counts.crossJoin(F.broadcast(total)).select(
         "violation_code", "n_a", "n_b", "n_c", "n_total"
     )
