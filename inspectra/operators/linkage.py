@@ -50,7 +50,7 @@ def trivial_name_length(ratio: float, min_matches: int = 0) -> int:
 
 
 def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy",
-                   ratio: float = 0.8, min_matches: int = 0) -> DataFrame:
+                   ratio: float = 0.8, min_matches: int = 0, require_phone: bool = False) -> DataFrame:
     """Matching key pairs at one address.
 
     ``ins_keys`` has (address, name, phone), ``lst_keys`` has
@@ -69,7 +69,9 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
       listing side) and every key of the other side emits 'l' (or 'r') too,
       so those pairs -- links by definition -- meet.
 
-    The exact test then runs on the distinct candidates only.
+    The exact test then runs on the distinct candidates only.  By default two
+    digit-free phones count as equal; ``require_phone`` makes a phone match
+    need digits on both sides.
     """
     left = ins_keys.select(
         "address", "name", "phone",
@@ -101,6 +103,8 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
         rb, (F.col("address") == F.col("address1")) & (F.col("_block") == F.col("_lblock"))
     ).select(*out_cols, "_digits", "_ldigits", "_tokens", "_ltokens").dropDuplicates(out_cols)
     phone_match = F.col("_digits") == F.col("_ldigits")
+    if require_phone:
+        phone_match = phone_match & (F.col("_digits") != "")
     if mode == "exact":
         return candidates.where(phone_match).select(*out_cols)
     name_match = C.same_name_tokens("_tokens", "_ltokens", ratio, min_matches)
@@ -108,7 +112,7 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
 
 
 def link(inspections: DataFrame, responses: DataFrame, mode: str = "fuzzy",
-         ratio: float = 0.8, min_matches: int = 0) -> DataFrame:
+         ratio: float = 0.8, min_matches: int = 0, require_phone: bool = False) -> DataFrame:
     """Linked rows: one per distinct combination of the 24 linked columns.
 
     Many-to-many: no best match is chosen and unmatched rows vanish.  Because
@@ -120,7 +124,7 @@ def link(inspections: DataFrame, responses: DataFrame, mode: str = "fuzzy",
     lst = _listing_side(responses)
     ins_keys = ins.select("address", "name", "phone").distinct()
     lst_keys = lst.select("address1", "listing_name", "display_phone").distinct()
-    pairs = link_key_pairs(ins_keys, lst_keys, mode, ratio, min_matches)
+    pairs = link_key_pairs(ins_keys, lst_keys, mode, ratio, min_matches, require_phone)
 
     p = pairs.alias("p")
     i = ins.alias("i")

@@ -103,8 +103,24 @@ def code_listing_profile(linked: DataFrame) -> DataFrame:
 CORRELATION_VARIABLES = ("rating", "price", "review_count", "score", "grade")
 
 
-def correlation_inputs(linked: DataFrame) -> DataFrame:
-    """The five correlation variables as numbers: text via the base-37 encoding, null as 0."""
+def correlation_inputs(linked: DataFrame, encoding: str = "base37") -> DataFrame:
+    """The five correlation variables as numbers.
+
+    'base37': price and grade through the base-37 text encoding, every null
+    as 0 (so a missing grade equals A).  'ordinal': price tier and grade
+    ordinal, on rows where all five values are present.
+    """
+    if encoding == "ordinal":
+        complete = linked.dropna(subset=["rating", "price", "review_count", "score", "grade"])
+        return complete.select(
+            F.col("rating").cast("double").alias("rating"),
+            C.price_tier("price").cast("double").alias("price"),
+            F.col("review_count").cast("double").alias("review_count"),
+            F.col("score").cast("double").alias("score"),
+            C.grade_ordinal("grade").cast("double").alias("grade"),
+        )
+    if encoding != "base37":
+        raise ValueError(f"unknown encoding {encoding!r}")
     return linked.select(
         F.coalesce(F.col("rating"), F.lit(0.0)).alias("rating"),
         C.string_number("price").alias("price"),

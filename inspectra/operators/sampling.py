@@ -153,8 +153,17 @@ def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
 
 
 def train_test_split(df: DataFrame, train_weight: float = 0.7, seed: int = 42,
-                     column: str = "split") -> DataFrame:
-    """Label each row 'train' with probability ``train_weight``, else 'test'."""
-    return df.withColumn(
-        column, F.when(F.rand(seed) < train_weight, F.lit("train")).otherwise(F.lit("test"))
-    )
+                     column: str = "split", keys=None) -> DataFrame:
+    """Label each row 'train' with probability ``train_weight``, else 'test'.
+
+    Without ``keys`` every row draws independently from a seeded generator.
+    With ``keys`` the draw is a seeded hash of those columns, so rows sharing
+    them (one inspection, say) fall on the same side, and the split does not
+    depend on how the input is partitioned.
+    """
+    if keys:
+        h = F.xxhash64(F.lit(str(seed)), *[F.col(k) for k in keys])
+        u = (F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30))
+    else:
+        u = F.rand(seed)
+    return df.withColumn(column, F.when(u < train_weight, F.lit("train")).otherwise(F.lit("test")))

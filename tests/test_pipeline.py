@@ -184,3 +184,22 @@ def test_blocked_key_matching_equals_all_pairs(spark):
     for ratio, mm in ((0.8, 0), (0.5, 0), (0.8, 1), (0.3, 0)):
         got = {tuple(r) for r in linkage.link_key_pairs(ik, lk, "fuzzy", ratio, mm).collect()}
         assert got == brute_pairs(ins, lst, ratio, mm), (ratio, mm)
+
+
+def test_require_phone_drops_digit_free_phone_links(spark):
+    ik = spark.createDataFrame([("1 Main", "Alpha Beta", ""), ("1 Main", "Gamma Delta", "212")],
+                               "address string, name string, phone string")
+    lk = spark.createDataFrame([("1 Main", "Zeta Eta", "n/a"), ("1 Main", "Theta Iota", "(2) 1-2")],
+                               "address1 string, listing_name string, display_phone string")
+    loose = {(r.name, r.listing_name) for r in linkage.link_key_pairs(ik, lk).collect()}
+    strict = {(r.name, r.listing_name) for r in linkage.link_key_pairs(ik, lk, require_phone=True).collect()}
+    assert loose == {("Alpha Beta", "Zeta Eta"), ("Gamma Delta", "Theta Iota")}
+    assert strict == {("Gamma Delta", "Theta Iota")}
+
+
+def test_ordinal_correlation_on_complete_rows(spark, sf_small):
+    linked = flows.linked_rows(spark, sf_small)
+    vals = profiles.correlation_inputs(linked, "ordinal")
+    assert vals.count() == linked.dropna(subset=["rating", "price", "review_count", "score", "grade"]).count()
+    got = {(r.col_a, r.col_b): r.corr for r in profiles.correlation_matrix(vals).collect()}
+    assert len(got) == 25 and all(v is None or -1 - 1e-9 <= v <= 1 + 1e-9 for v in got.values())

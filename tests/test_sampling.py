@@ -100,3 +100,14 @@ def test_balanced_sample_equal_classes_before_null_filter(spark, sf_small):
     assert per.get("C", 0) == n_c
     assert per.get("A", 0) == min(n_c, rows.where("grade = 'A'").count())
     assert per.get("B", 0) == min(n_c, rows.where("grade = 'B'").count())
+
+
+def test_split_by_key_keeps_groups_whole(spark):
+    df = spark.range(30000).select((F.col("id") % 3000).alias("k"), F.col("id"))
+    split = sampling.train_test_split(df, 0.7, seed=5, keys=["k"])
+    sides = split.groupBy("k").agg(F.count_distinct("split").alias("n")).where("n > 1").count()
+    assert sides == 0
+    share = split.where("split = 'train'").count() / 30000
+    assert abs(share - 0.7) < 0.05
+    again = sampling.train_test_split(df.repartition(7), 0.7, seed=5, keys=["k"])
+    assert split.exceptAll(again).count() == 0
