@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) stating what some jobs return.
 
 Each ``sql/<job>.sql`` file computes the result of the job of that name from
 the tables registered as views under their own names (``inspections``,

@@ -1,4 +1,4 @@
-"""Run a job and its reference SQL and compare the rows as multisets."""
+"""Run a job and the SQL stating its result, and compare the rows as multisets."""
 
 from __future__ import annotations
 

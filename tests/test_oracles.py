@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL in DuckDB.
+"""Every job that has SQL stating its result returns the same rows as that SQL in DuckDB.
 
 Run over the smallest tables and over the odd copy (nulls, repeated rows and
 repeated keys).
@@ -13,7 +13,7 @@ from tests.compare import diff, duck_rows
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_its_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     df = getattr(jobs, name)(spark, data_dir)
     rows = df.collect()
