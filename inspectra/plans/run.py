@@ -4,7 +4,7 @@
         violation_code_report grade_estimate_check
 
 Each named job reads the tables under ``--data`` and its result is written as
-Parquet to ``--out/<job>``.  Jobs that deliver files of their own (linked rows
+Parquet to ``--out/<job>``, which must not exist yet.  Jobs that deliver files of their own (linked rows
 as CSV, the restaurants file, LIBSVM features) also write those under the
 session's shared folder.
 """
@@ -35,7 +35,6 @@ def main(argv=None) -> None:
     parser.add_argument("--data", required=True, help="folder holding the Parquet tables")
     parser.add_argument("--out", required=True, help="folder for the results, one sub-folder per job")
     parser.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: from spark-submit")
-    parser.add_argument("--mode", default="errorifexists", help="write mode for the results")
     parser.add_argument("jobs", nargs="+", help="job names; 'list' prints them")
     args = parser.parse_args(argv)
     registry = available_jobs()
@@ -47,7 +46,7 @@ def main(argv=None) -> None:
         parser.error(f"unknown jobs: {', '.join(unknown)}")
     spark = build_session(args.master)
     for name in args.jobs:
-        registry[name](spark, args.data).write.mode(args.mode).parquet(f"{args.out.rstrip('/')}/{name}")
+        registry[name](spark, args.data).write.mode("errorifexists").parquet(f"{args.out.rstrip('/')}/{name}")
 
 
 if __name__ == "__main__":

@@ -8,8 +8,9 @@ inspection type) and, within it, only the newest record_date of each
 Older inspections can never become latest again, so nothing else is needed.
 
 Each batch writes a new state version, ``state/v=<batch id>``, computed from
-the newest version before it; a replayed batch recomputes the same version, so
-replays change nothing.  The stream checkpoint resumes after the last
+the newest version before it, once: a replayed batch finds its version
+committed and writes nothing, so replays change nothing and no version is
+ever overwritten.  The stream checkpoint resumes after the last
 committed batch.
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inspectra.functions import columns as C
 from inspectra.streaming.feed import read_feed
+from inspectra.streaming.versions import batch_folders, committed_attempt, write_once
 
 STATE = T.StructType(
     [
@@ -82,29 +84,16 @@ def current_state(state: DataFrame) -> DataFrame:
     )
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Batch ids of the state versions whose write completed."""
-    fs, root = _fs(spark, state_dir)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
+    """Batch ids of the state versions whose write committed."""
+    return [v for v, _ in batch_folders(spark, state_dir, "v=")]
 
 
 def read_version(spark: SparkSession, state_dir: str, version: int | None) -> DataFrame:
     if version is None:
         return spark.createDataFrame([], STATE)
-    return spark.read.schema(STATE).parquet(f"{state_dir}/v={version:012d}")
+    path = committed_attempt(spark, f"{state_dir}/v={version:012d}")
+    return spark.read.schema(STATE).parquet(path)
 
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -120,7 +109,7 @@ def start_upsert(spark: SparkSession, feed_dir: str, state_dir: str, checkpoint_
         previous = [v for v in committed_versions(spark, state_dir) if v < batch_id]
         old = read_version(spark, state_dir, previous[-1] if previous else None)
         new = merge_state(old, state_rows(batch))
-        new.write.mode("overwrite").parquet(f"{state_dir}/v={batch_id:012d}")
+        write_once(new, f"{state_dir}/v={batch_id:012d}")
 
     writer = (
         read_feed(spark, feed_dir, max_files_per_trigger).writeStream

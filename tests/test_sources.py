@@ -41,3 +41,14 @@ def test_filter_class_and_first_n(spark):
     df = spark.createDataFrame([("A", 3), ("B", 1), ("A", 1), ("A", 2)], "grade string, v int")
     assert prepare.filter_class(df, "A").count() == 3
     assert [r.v for r in sampling.first_n(df, 2, [F.col("v"), F.col("grade")]).collect()] == [1, 1]
+
+
+def test_write_once_keeps_the_first_commit(spark):
+    from inspectra.streaming.versions import batch_folders, committed_attempt, write_once
+
+    root = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
+    first = write_once(spark.createDataFrame([(1,)], "x int"), f"{root}/v=000000000001")
+    again = write_once(spark.createDataFrame([(2,)], "x int"), f"{root}/v=000000000001")
+    assert first == again == committed_attempt(spark, f"{root}/v=000000000001")
+    assert [r.x for r in spark.read.parquet(first).collect()] == [1]
+    assert [b for b, _ in batch_folders(spark, root, "v=")] == [1]
