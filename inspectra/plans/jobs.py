@@ -38,10 +38,12 @@ def link_listings(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def link_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked rows where the address and the phone digits both match (names are not compared); a subset of link_listings."""
     return linkage.link_exact(flows.inspections(spark, data_dir), flows.responses(spark, data_dir))
 
 
 def restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The linked rows rolled up to one row per phone (blank phones merge): every code, row count and the latest row's fields."""
     return linkage.restaurant_rollup(flows.linked_rows(spark, data_dir))
 
 
@@ -53,37 +55,45 @@ def restaurant_file(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def scrub_delimiters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked rows as text safe for unquoted comma-delimited output: nulls empty, commas turned into slashes."""
     return prepare.scrub_delimiters(flows.linked_rows(spark, data_dir))
 
 
 def same_phone_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guarded phone test (no match on empty phones) for each distinct linked (phone, display_phone)."""
     return linkage.same_phone_pairs(flows.linked_rows(spark, data_dir))
 
 
 def name_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loose token-overlap name test for every inspection name and listing name at one address."""
     return linkage.name_match_pairs(flows.inspections(spark, data_dir), flows.responses(spark, data_dir))
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked rows that have both a price and a score."""
     return prepare.drop_incomplete(flows.linked_rows(spark, data_dir))
 
 
 def listing_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments and listings grouped into connected clusters through their links; a cluster is named by its smallest camis."""
     edges = clusters.link_edges(flows.inspections(spark, data_dir), flows.responses(spark, data_dir))
     return clusters.connected_clusters(edges)
 
 
 def code_listing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per violation code, mean rating, review count and price tier of the listings its citations linked to."""
     return profiles.code_listing_profile(flows.linked_rows(spark, data_dir))
 
 
 # ------------------------------------------------------ recover, balance, profile
 
 def graded_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked rows with grades recovered within each (name, address, date), without reopening and non-operational inspections."""
     return flows.graded_rows(flows.linked_once(spark, data_dir))
 
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-size, repeatable samples of A, B and C graded rows (size of the C class), then rows without price or score dropped."""
     return flows.balanced_rows(flows.linked_once(spark, data_dir))
 
 
@@ -102,6 +112,7 @@ def _restaurants_and_weights(spark: SparkSession, data_dir: str):
 
 
 def restaurant_grade_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's grade estimated from joint code weights of the balanced sample, beside its recorded grade."""
     rollup, joint, code_counts = _restaurants_and_weights(spark, data_dir)
     return estimate.restaurant_grade_estimates(rollup, joint, code_counts)
 
@@ -112,11 +123,13 @@ def grade_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def code_weight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The joint A, B and C weights of every code of every restaurant, by its place in the sorted code list."""
     rollup, joint, _ = _restaurants_and_weights(spark, data_dir)
     return estimate.code_weight_lookup(rollup, joint)
 
 
 def scorable_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants whose packed code list is not empty: phone, name, grade and codes."""
     return estimate.scorable_restaurants(restaurants(spark, data_dir))
 
 
@@ -131,14 +144,17 @@ def split_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 # ----------------------------------------------------------- features and models
 
 def features_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label and the seven raw training features of every balanced row."""
     return features.features_full(balanced_sample(spark, data_dir))
 
 
 def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum and maximum of each raw training feature over the balanced sample."""
     return features.feature_ranges(features_full(spark, data_dir), features.FULL_FEATURES)
 
 
 def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven training features rescaled to [0, 1] (constant features unchanged), with labels."""
     return features.minmax_scale(features_full(spark, data_dir), features.FULL_FEATURES)
 
 
@@ -170,24 +186,29 @@ def _trained(spark: SparkSession, data_dir: str, kind: str) -> models.TrainedGra
 
 
 def random_forest_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ten-tree forest predicting grade from the LIBSVM features: importances, ranks and holdout accuracy."""
     t = _trained(spark, data_dir, "forest")
     return models.importance_table(spark, features.FULL_FEATURES, t.importances, t.predictions)
 
 
 def decision_tree_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A single decision tree predicting grade from the LIBSVM features: importances, ranks and holdout accuracy."""
     t = _trained(spark, data_dir, "tree")
     return models.importance_table(spark, features.FULL_FEATURES, t.importances, t.predictions)
 
 
 def predict_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and predicted labels of the forest's held-out rows."""
     return _trained(spark, data_dir, "forest").predictions
 
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's held-out row count, correct predictions, accuracy and error."""
     return models.holdout_accuracy(predict_grades(spark, data_dir))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forest's held-out rows counted per (true label, predicted label)."""
     return models.confusion_counts(predict_grades(spark, data_dir))
 
 
@@ -199,24 +220,29 @@ def grade_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_index(spark: SparkSession, data_dir: str, max_categories: int = 4) -> DataFrame:
+    """Which scaled training features have at most ``max_categories`` distinct values, with their categories."""
     rows = materialize(forest_features(spark, data_dir), "forest-features")
     return features.vector_index(rows, features.FULL_FEATURES, max_categories)
 
 
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade labels of the balanced sample indexed by descending frequency."""
     return features.string_index(balanced_sample(spark, data_dir), "grade")
 
 
 def features_cuisine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw features without the code number, plus a one-hot of the cuisine over the cuisine vocabulary."""
     return features.features_cuisine(balanced_sample(spark, data_dir), flows.cuisine_vocab(spark, data_dir))
 
 
 def listing_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of rating, price, review count, score and grade over all linked rows, text encoded base-37."""
     values = profiles.correlation_inputs(flows.linked_rows(spark, data_dir))
     return profiles.correlation_matrix(values)
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade label with unscaled rating, price tier and review count of every linked row that has a rating and review count."""
     linked = flows.linked_rows(spark, data_dir)
     return linked.where(F.col("rating").isNotNull() & F.col("review_count").isNotNull()).select(
         C.grade_ordinal("grade").cast("double").alias("label"),
@@ -227,6 +253,7 @@ def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_feature_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The listing features written as dense LIBSVM text; returns the rows."""
     rows = materialize(listing_features(spark, data_dir), "listing-features")
     sinks.write_libsvm(rows, out_dir or new_output_dir(spark, "listing-libsvm"), "label",
                        ["rating", "price_tier", "review_count"])
@@ -236,22 +263,27 @@ def listing_feature_file(spark: SparkSession, data_dir: str, out_dir: str | None
 # ------------------------------------------------------------ inspection tables
 
 def normalized_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspection rows projected to the fourteen linking columns, with title-cased name and built address."""
     return prepare.normalize_inspections(flows.inspections(spark, data_dir))
 
 
 def filter_graded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspection rows that carry a grade (not null, not blank)."""
     return prepare.filter_graded(flows.inspections(spark, data_dir))
 
 
 def exclude_inspection_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspection rows other than reopening and non-operational inspections (case-sensitive substrings)."""
     return prepare.exclude_inspection_types(flows.inspections(spark, data_dir))
 
 
 def valid_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(code, score, grade) of rows with a code, a score of at least 0 and grade A, B or C."""
     return prepare.valid_violations(flows.inspections(spark, data_dir))
 
 
 def recover_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each inspection row with the greatest grade known for its establishment and date."""
     rows = flows.inspections(spark, data_dir).select(
         "camis", "inspection_date", "inspection_type", "violation_code", "grade"
     )
@@ -273,58 +305,71 @@ def _valid(spark, data_dir):
 
 
 def code_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per violation code over valid rows, with the grade that mean implies."""
     return profiles.code_mean_score(_valid(spark, data_dir))
 
 
 def code_grade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows per violation code and grade."""
     return profiles.code_profile(_valid(spark, data_dir)).select("violation_code", "n_a", "n_b", "n_c")
 
 
 def code_grade_conditional(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each grade among a code's valid rows, with the code's most frequent grade."""
     return profiles.code_grade_conditional(_valid(spark, data_dir))
 
 
 def code_grade_joint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint share of each code and grade among all valid rows, with the code's most frequent grade."""
     return profiles.code_grade_joint(_valid(spark, data_dir))
 
 
 def estimate_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each establishment's grade estimated by summing joint code weights over all its cited codes."""
     insp = flows.inspections(spark, data_dir)
     joint = profiles.code_grade_joint_counts(prepare.valid_violations(insp))
     return estimate.estimate_establishments(insp, joint)
 
 
 def harsh_grade_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inspections graded B or C whose codes' weights point to grade A."""
     insp = flows.inspections(spark, data_dir)
     joint = profiles.code_grade_joint_counts(prepare.valid_violations(insp))
     return estimate.harsh_grade_flags(insp, joint)
 
 
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct establishments per grade value, null included."""
     return profiles.grade_distribution(flows.inspections(spark, data_dir))
 
 
 def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """Exactly min(n, rows) inspection rows drawn uniformly without replacement, repeatably for a seed."""
     return sampling.sample_exact(flows.inspections(spark, data_dir), n, seed)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Every inspection row labelled 'train' (probability 0.7) or 'test', repeatably for a seed."""
     return sampling.train_test_split(flows.inspections(spark, data_dir), 0.7, seed)
 
 
 def approx_restaurants_per_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and approximate distinct establishments (HyperLogLog++) per violation code."""
     return profiles.approx_restaurants_per_code(flows.inspections(spark, data_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of scores per grade A, B and C."""
     return profiles.approx_score_quantiles(flows.inspections(spark, data_dir))
 
 
 def cuisine_one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cuisine labels indexed by frequency, each with a one-hot of K - 1 slots."""
     return features.one_hot_encoding(flows.inspections(spark, data_dir), "cuisine_description")
 
 
 def cuisine_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct cuisine value with its vocabulary slot (-1 if unknown) and a full-width one-hot."""
     return features.cuisine_one_hot(flows.inspections(spark, data_dir), flows.cuisine_vocab(spark, data_dir))
 
 
@@ -356,6 +401,7 @@ def late_record_quarantine(spark: SparkSession, data_dir: str, max_lag_days: int
 # ------------------------------------------------------------- value mappings
 
 def phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct inspection and listing phone text reduced to its ASCII digits."""
     insp = flows.inspections(spark, data_dir).select(F.col("phone").alias("raw"))
     lst = prepare.listing_occurrences(flows.responses(spark, data_dir), ["display_phone"]).select(
         F.col("display_phone").alias("raw")
@@ -365,37 +411,44 @@ def phone_digits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct listing price text with its tier 1-4 (0 otherwise)."""
     values = prepare.listing_occurrences(flows.responses(spark, data_dir), ["price"]).distinct()
     return values.select("price", C.price_tier("price").alias("price_tier"))
 
 
 def parsed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct score as text and as a number, missing read as 0."""
     values = flows.inspections(spark, data_dir).select("score").distinct()
     return values.select("score", F.col("score").cast("string").alias("score_text"),
                          C.parse_score("score").alias("value"))
 
 
 def grade_ordinals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct grade with its ordinal (A 1, B 2, C 3, P 4, else 0)."""
     values = flows.inspections(spark, data_dir).select("grade").distinct()
     return values.select("grade", C.grade_ordinal("grade").alias("ordinal"))
 
 
 def inspection_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct inspection date text as the number yyyyMMdd (null if not a valid MM/dd/yyyy date)."""
     values = flows.inspections(spark, data_dir).select("inspection_date").distinct()
     return values.select("inspection_date", C.date_key("inspection_date").alias("date_key"))
 
 
 def score_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct score with the letter grade it implies."""
     values = flows.inspections(spark, data_dir).where(F.col("score").isNotNull()).select("score").distinct()
     return values.select("score", C.score_to_grade("score").alias("implied_grade"))
 
 
 def code_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct violation code with its decimal fold number (collisions included)."""
     values = flows.inspections(spark, data_dir).select("violation_code").distinct()
     return values.select("violation_code", C.code_number("violation_code").alias("code_number"))
 
 
 def string_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct price and grade text with its base-37 number."""
     prices = prepare.listing_occurrences(flows.responses(spark, data_dir), ["price"]).select(
         F.col("price").alias("text")
     )
@@ -407,14 +460,17 @@ def string_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ listing tables
 
 def explode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per business of every listing response, with the response and the 0-based rank."""
     return prepare.explode_listings(flows.responses(spark, data_dir))
 
 
 def flat_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every returned business flattened to sixteen fields, each distinct record once."""
     return prepare.flat_listings(flows.responses(spark, data_dir))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing rating, review count, distance and coordinates rescaled to [0, 1] over all flattened listings."""
     cols = ["rating", "review_count", "distance", "latitude", "longitude"]
     flat = flat_listings(spark, data_dir).select(
         "id", *[F.col(c).cast("double").alias(c) for c in cols]
@@ -423,6 +479,7 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_latest_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current record per business id, from the most recently fetched response."""
     return quality.listing_latest_by_id(flows.responses(spark, data_dir))
 
 
