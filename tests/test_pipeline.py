@@ -203,3 +203,12 @@ def test_ordinal_correlation_on_complete_rows(spark, sf_small):
     assert vals.count() == linked.dropna(subset=["rating", "price", "review_count", "score", "grade"]).count()
     got = {(r.col_a, r.col_b): r.corr for r in profiles.correlation_matrix(vals).collect()}
     assert len(got) == 25 and all(v is None or -1 - 1e-9 <= v <= 1 + 1e-9 for v in got.values())
+
+
+def test_main_jobs_stay_in_the_jvm(spark, sf_small):
+    for name in ("violation_code_report", "grade_estimate_check", "restaurant_rollup", "estimate_grade",
+                 "harsh_grade_flags", "listing_correlation"):
+        df = getattr(jobs, name)(spark, sf_small)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "ArrowEval" not in plan, name
+        assert "CartesianProduct" not in plan, name
