@@ -4,9 +4,10 @@ Min-label propagation over the bipartite link graph: every node starts with
 its own label (a camis; a listing starts from its smallest neighbour), and
 each round a camis takes the smallest label among its listings and a listing
 the smallest among its establishments.  Rounds are joins and grouped minimums
-keyed by node, so a big cluster spreads over many tasks.  The labels are
-written to the shared folder every round, which cuts the lineage; the loop
-stops when a round changes nothing (the driver sees only that count).
+keyed by node, so a big cluster spreads over many tasks; a pointer jump per
+round shortens long chains.  The labels are written to the shared folder
+every round, which cuts the lineage; the loop stops when a round changes
+nothing (the driver sees only whether anything changed).
 """
 
 from __future__ import annotations
@@ -50,23 +51,31 @@ def link_edges(inspections: DataFrame, responses: DataFrame) -> DataFrame:
     ).select(F.col("w.camis").alias("camis"), F.col("l.id").alias("id")).distinct()
 
 
-def connected_clusters(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_clusters(edges: DataFrame) -> DataFrame:
     """(node_kind, node, cluster, cluster_size) for every node with an edge.
 
-    The cluster is the smallest camis of the connected component.
+    The cluster is the smallest camis of the connected component.  Each round
+    propagates labels across the edges and then jumps every label to its own
+    label (labels are camis ids of the same component, so this is safe),
+    which shortens long chains quickly.  Rounds repeat until nothing changes;
+    there is no round limit, so the result is always exact.
     """
     edges = materialize(edges, "cluster-edges")
     camis_label = edges.select("camis").distinct().withColumn("label", F.col("camis"))
-    for _ in range(max_rounds):
+    while True:
         id_label = edges.join(camis_label, "camis").groupBy("id").agg(F.min("label").alias("label"))
         new_camis = edges.join(id_label, "id").groupBy("camis").agg(F.min("label").alias("new_label"))
-        joined = camis_label.join(new_camis, "camis").select(
-            "camis", F.least("label", "new_label").alias("label"),
-            (F.col("new_label") < F.col("label")).alias("_changed"),
+        spread = camis_label.join(new_camis, "camis").select(
+            "camis", F.col("label").alias("old_label"), F.least("label", "new_label").alias("label")
         )
-        joined = materialize(joined, "cluster-labels")
-        changed = joined.where("_changed").limit(1).count()
-        camis_label = joined.select("camis", "label")
+        parent = spread.select(F.col("camis").alias("_parent"), F.col("label").alias("_parent_label"))
+        jumped = spread.join(parent, spread["label"] == parent["_parent"], "left").select(
+            "camis", "old_label",
+            F.least(F.col("label"), F.coalesce(F.col("_parent_label"), F.col("label"))).alias("label"),
+        )
+        jumped = materialize(jumped.withColumn("_changed", F.col("label") < F.col("old_label")), "cluster-labels")
+        changed = jumped.where("_changed").limit(1).count()
+        camis_label = jumped.select("camis", "label")
         if changed == 0:
             break
     id_label = edges.join(camis_label, "camis").groupBy("id").agg(F.min("label").alias("label"))

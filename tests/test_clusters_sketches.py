@@ -104,3 +104,13 @@ def test_rating_bias_flags_outliers(spark):
                                      "n_rows double, rating double")
     flagged = {r.id: r.bias for r in ratings.rating_bias(df).collect()}
     assert flagged.get("id11") == "inflated" and flagged.get("id12") == "deflated"
+
+
+def test_connected_clusters_long_chain(spark):
+    # A chain camis 0 - id 0 - camis 1 - id 1 - ... with the smallest camis at the far end.
+    n = 120
+    edges = [(n - k, f"i{k}") for k in range(n)] + [(n - k - 1, f"i{k}") for k in range(n)]
+    df = spark.createDataFrame(edges, "camis long, id string")
+    got = {(r.node_kind, r.node): (r.cluster, r.cluster_size) for r in clusters.connected_clusters(df).collect()}
+    assert got == union_find_clusters(edges)
+    assert {v for v in got.values()} == {(0, 2 * n + 1)}
