@@ -190,7 +190,7 @@ def same_phone_pairs(linked: DataFrame) -> DataFrame:
     )
 
 
-def _latest_struct(df: DataFrame, order: list, carry: list[str]) -> F.Column:
+def _latest_struct(order: list, carry: list[str]) -> F.Column:
     """A struct whose ordering is ``order`` then ``carry``; max() of it picks the latest row.
 
     Struct comparison puts nulls lowest, field by field.
@@ -218,7 +218,7 @@ def restaurant_rollup(linked: DataFrame, key: str = "phone") -> DataFrame:
         c for c in rest if c not in ("inspection_date", "grade", "score", "name")
     ]
     order = [C.parse_date("inspection_date")] + [F.col(c) for c in tie_break]
-    latest = _latest_struct(linked, order, rest)
+    latest = _latest_struct(order, rest)
     base = linked.select(
         F.coalesce(F.col(key), F.lit("")).alias(key),
         F.coalesce(F.col("violation_code"), F.lit("")).alias("_code"),

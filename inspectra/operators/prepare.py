@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
-from inspectra.sources import schemas
 
 # Inspection types to exclude, as case-sensitive substrings: reopenings and
 # non-operational (pre-permit) visits.
