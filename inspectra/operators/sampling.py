@@ -64,7 +64,8 @@ def smallest_n(df: DataFrame, n: Column, order_key: Column, group_cols: list[str
         (F.col("_n") - F.col("_before")).alias("_need"),
     )
     # The plan has at most one row per (group, bucket): bounded by
-    # groups x 16^prefix_chars, so it is broadcast.
+    # groups x 16^prefix_chars, so it is broadcast.  Callers keep the number
+    # of groups small (three grades for the balanced sample).
     cands = keyed.join(F.broadcast(plan), [*group_cols, "_bucket"], "inner")
     whole = cands.where(F.col("_whole")).select(*row_cols, F.col("_copies").alias("_take"))
     cut = cands.where(~F.col("_whole"))
