@@ -80,6 +80,28 @@ def code_grade_joint(valid: DataFrame) -> DataFrame:
     )
 
 
+def code_cuisine_profile(inspections: DataFrame, vocab: DataFrame) -> DataFrame:
+    """Grade counts and mean score per (violation code, cuisine) over valid rows.
+
+    Only cuisines of the vocabulary count (exact match), each with its slot.
+    The vocabulary join is keyed by the cuisine text; the planner broadcasts
+    the vocabulary when its measured size is small.
+    """
+    rows = inspections.where(
+        F.col("violation_code").isNotNull() & (F.col("violation_code") != "")
+        & F.col("score").isNotNull() & (F.col("score") >= 0) & F.col("grade").isin(*C.GRADES)
+    ).select("violation_code", "score", "grade", "cuisine_description")
+    v = vocab.select(F.col("cuisine").alias("cuisine_description"), "slot")
+    joined = rows.join(v, "cuisine_description")
+    return joined.groupBy("violation_code", "cuisine_description", "slot").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("grade") == "A").alias("n_a"),
+        F.count_if(F.col("grade") == "B").alias("n_b"),
+        F.count_if(F.col("grade") == "C").alias("n_c"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 def grade_distribution(inspections: DataFrame) -> DataFrame:
     """Rows and distinct establishments per grade value, null included."""
     return inspections.groupBy("grade").agg(

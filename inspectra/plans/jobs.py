@@ -338,6 +338,11 @@ def harsh_grade_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate.harsh_grade_flags(insp, joint)
 
 
+def code_cuisine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grade counts and mean score per violation code and vocabulary cuisine, over valid rows."""
+    return profiles.code_cuisine_profile(flows.inspections(spark, data_dir), flows.cuisine_vocab(spark, data_dir))
+
+
 def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct establishments per grade value, null included."""
     return profiles.grade_distribution(flows.inspections(spark, data_dir))
