@@ -111,3 +111,24 @@ def test_split_by_key_keeps_groups_whole(spark):
     assert abs(share - 0.7) < 0.05
     again = sampling.train_test_split(df.repartition(7), 0.7, seed=5, keys=["k"])
     assert split.exceptAll(again).count() == 0
+
+
+def test_prefix_for_rows_grows_with_rows_and_is_capped():
+    assert sampling.prefix_for_rows(0) == 1
+    assert sampling.prefix_for_rows(100_000) == 2
+    assert sampling.prefix_for_rows(5_000_000) == 3
+    assert sampling.prefix_for_rows(10_000_000) == 4
+    assert sampling.prefix_for_rows(10**12) == 4
+
+
+def test_trivial_name_length():
+    import pytest
+
+    from inspectra.operators.linkage import trivial_name_length
+
+    assert trivial_name_length(0.8) == 1
+    assert trivial_name_length(0.5) == 1
+    assert trivial_name_length(0.3) == 3
+    assert trivial_name_length(0.8, min_matches=1) == -1
+    with pytest.raises(ValueError):
+        trivial_name_length(0.0)
