@@ -154,8 +154,13 @@ def feature_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven training features rescaled to [0, 1] (constant features unchanged), with labels."""
-    return features.minmax_scale(features_full(spark, data_dir), features.FULL_FEATURES)
+    """The seven training features rescaled to [0, 1] (constant features unchanged), with labels.
+
+    The raw features are written once: fitting the ranges and applying them
+    both read them, and the balanced sample behind them is costly to repeat.
+    """
+    raw = materialize(features_full(spark, data_dir), "raw-features")
+    return features.minmax_scale(raw, features.FULL_FEATURES)
 
 
 def forest_feature_file(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
