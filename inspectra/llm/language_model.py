@@ -22,7 +22,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -126,12 +126,15 @@ def filter_segment(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int, ma
 class CountFilter:
     """Quantised counts by repeated membership probes; segments split the keys by their high bits."""
 
-    def __init__(self, segments: dict[int, bytes], buckets: int):
+    def __init__(self, sizes: dict[int, int], segments: Iterable[tuple[int, bytes]], buckets: int):
+        """``sizes`` and ``segments`` give the bytes of each bucket that has any; segments may come one at a time."""
         self.buckets = buckets
-        parts = [segments.get(b, bytes(8)) for b in range(buckets)]
-        self.bits = np.array([8 * len(p) for p in parts], np.uint64)
-        self.starts = np.cumsum(self.bits) - self.bits
-        self.data = np.frombuffer(b"".join(parts), np.uint8)
+        own = np.array([sizes.get(b, 1) for b in range(buckets)], np.uint64)
+        self.bits, self.starts = own * np.uint64(8), (np.cumsum(own, dtype=np.uint64) - own) * np.uint64(8)
+        self.data = np.zeros(int(own.sum()), np.uint8)
+        for bucket, bits in segments:
+            at = int(self.starts[bucket]) // 8
+            self.data[at : at + len(bits)] = np.frombuffer(bits, np.uint8)
         self.edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
@@ -148,12 +151,13 @@ class CountFilter:
         return out
 
 
-def score_texts(docs: DataFrame, filter_megabytes: int = 128, bits_per_entry: int = 10, common_words: int = 500_000,
+def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int = 10, common_words: int = 500_000,
                 smoothing: float = 20.0) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score), scores as log10 probabilities of the text."""
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    max_bytes = filter_megabytes * 1_000_000 // (2 * buckets)
+    # Word pairs are many more than words.
+    max_bytes = [filter_megabytes * 1_000_000 * share // (8 * buckets) for share in (1, 7)]
 
     def summed(table: pa.Table) -> pa.Table:
         kind, bucket = table["kind"][0].as_py(), table["bucket"][0].as_py()
@@ -165,7 +169,7 @@ def score_texts(docs: DataFrame, filter_megabytes: int = 128, bits_per_entry: in
         exact = kind == 0
         return pa.table({
             "kind": pa.array([kind], pa.int32()), "bucket": pa.array([bucket], pa.int32()),
-            "bits": [filter_segment(keys, counts, bits_per_entry, max_bytes)],
+            "bits": [filter_segment(keys, counts, bits_per_entry, max_bytes[kind])],
             "words": pa.array([keys.view(np.int64) if exact else []], pa.list_(pa.int64())),
             "counts": pa.array([counts if exact else []], pa.list_(pa.int64()))})
 
@@ -175,10 +179,13 @@ def score_texts(docs: DataFrame, filter_megabytes: int = 128, bits_per_entry: in
         F.col("w.words").alias("key"), F.col("w.counts").alias("count"))
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = words.orderBy(F.desc("count"), "key").limit(common_words).toPandas().sort_values("key")
-    segments = {k: {r["bucket"]: bytes(r["bits"]) for r in tables.where(F.col("kind") == k).select("bucket", "bits").toLocalIterator()}
-                for k in (0, 1)}
-    model = spark.sparkContext.broadcast((
-        common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64), *(CountFilter(segments[k], buckets) for k in (0, 1))))
+    filters = []
+    for kind in (0, 1):
+        bits = tables.where(F.col("kind") == kind)
+        sizes = {r[0]: r[1] for r in bits.select("bucket", F.length("bits")).collect()}
+        filters.append(CountFilter(sizes, ((r[0], r[1]) for r in bits.select("bucket", "bits").toLocalIterator()), buckets))
+    model = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64), *filters))
+    del filters, common
     schema = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
               "rare array<long>")
     arrow, spread = arrow_schema(schema), total + 0.1 * (distinct + 1)

@@ -45,8 +45,8 @@ from inspectra.llm.texts import arrow_schema, texts_of
 from inspectra.session import materialize, new_output_dir
 
 ANCHOR = 16
-CHUNK_BYTES = 12 << 20
-PLACE_BITS = 21
+CHUNK_BYTES = 6 << 20
+PLACE_BITS = 20
 SLICE_BYTES = (1 << PLACE_BITS) - 256
 BASE = 0x9E3779B97F4A7C15 | 1
 LAST_ID = (1 << 63) - 1
@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             yield from rows(sent, found or [(name, 0, b"", b"", b"")]).to_batches()
 
         for batch in batches:
-            sizes = np.cumsum(np.array([len(t) for t in batch.column(1).to_pylist()], np.int64))
+            sizes = np.cumsum(pa.compute.binary_length(batch.column(1)).to_numpy().astype(np.int64))
             at = 0
             while at < batch.num_rows:
                 before = sizes[at - 1] if at else 0

@@ -5,8 +5,24 @@ from __future__ import annotations
 import os
 from functools import lru_cache
 
-#: Words whose ids a worker remembers.
-REMEMBERED = 300_000
+import numpy as np
+
+#: Words whose ids a worker remembers: those met since the last turnover, and as many from before.
+REMEMBERED = 400_000
+#: Words that show whether a tokenizer treats words and marks after them one by one.
+SAMPLES = ("the", "tokenizer", "qxzvw", "größe", "ñandú", "élève")
+#: Words of letters below this need no Unicode normalisation.
+LATIN_END = "\u0250"
+
+
+def byte_letters() -> str:
+    """The character that byte-level vocabularies write for each byte: itself if it prints, else the next from 256 on."""
+    prints = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(256, 512))
+    return "".join(chr(b if b in prints else next(others)) for b in range(256))
+
+
+BYTE_LETTERS = byte_letters()
 
 
 def default_tokenizer() -> str:
@@ -27,20 +43,44 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.ids: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+        encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        self.simple = all(self._of_model(w) == encode(w) == encode(w.upper()) and encode(w + ".,") == encode(w) + encode(".,")
+                          for w in SAMPLES)
+
+    def _of_model(self, word: str) -> list[int]:
+        letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.tokenizer.model.tokenize(letters)]
 
     def __call__(self, text: str) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        import numpy as np
-
         words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self.ids})
-        if new:
-            if len(self.ids) + len(new) > REMEMBERED:
-                self.ids.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.ids.__getitem__, words))
+        if new := {w for w in words if w not in self.ids}:
+            self._learn(new)
+        found = b"".join(map(self.ids.__getitem__, words))
+        if len(self.ids) > REMEMBERED:
+            self.ids, self.before = {}, self.ids
+        return found
+
+    def _learn(self, new: set[str]) -> None:
+        hard = []
+        for word in new:
+            if (known := self.before.get(word)) is None and self.simple:
+                core = word.rstrip(".,")
+                low = core.lower()
+                if low.isalpha() and (low.isascii() or max(low) < LATIN_END):
+                    # Most new words: the whole way through the tokenizer takes three times as long.
+                    known = np.array(self._of_model(low), "<u4").tobytes() + (self._marks(word[len(core):]) if core != word else b"")
+            if known is None:
+                hard.append(word)
+            else:
+                self.ids[word] = known
+        for word, encoded in zip(hard, self.tokenizer.encode_batch_fast(hard, add_special_tokens=False)):
+            self.ids[word] = np.array(encoded.ids, "<u4").tobytes()
+
+    @lru_cache(maxsize=64)
+    def _marks(self, marks: str) -> bytes:
+        return np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)
