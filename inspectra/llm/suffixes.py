@@ -45,8 +45,8 @@ from inspectra.llm.texts import arrow_schema, texts_of
 from inspectra.session import materialize, new_output_dir
 
 ANCHOR = 16
-CHUNK_BYTES = 6 << 20
-PLACE_BITS = 20
+CHUNK_BYTES = 3 << 20
+PLACE_BITS = 19
 SLICE_BYTES = (1 << PLACE_BITS) - 256
 BASE = 0x9E3779B97F4A7C15 | 1
 LAST_ID = (1 << 63) - 1
@@ -208,7 +208,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if not 2 * ANCHOR <= length <= 64 + ANCHOR - 1:
         raise ValueError("length must be from 32 to 79 bytes")
     spark, left = docs.sparkSession, length - ANCHOR
-    folder, buckets = new_output_dir(spark, "text-chunks"), 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder, buckets = new_output_dir(spark, "text-chunks"), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent, answer = "chunk string, bucket int, keys binary, contents binary, docs binary", "chunk string, bucket int, answers binary"
     asked = "chunk string, bucket int, keys binary, around binary, first binary, last binary, docs binary"
     result = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
@@ -290,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
         _, chunk, fate = opened(coarse)
         b, flags = chunk.blocks, np.zeros(len(fate), np.uint64)
         flags[fate == COMPARE] = joined(table.filter(table["fine"]).sort_by("bucket"), "answers", "<u8")
-        change = np.zeros(len(chunk.data) + length + 1, np.int64)
+        change = np.zeros(len(chunk.data) + length + 1, np.int32)
         # Of equal blocks in a chunk, those of later documents repeat the holder's.
         whole = (fate[chunk.entry_of] == REPEAT) | (chunk.owner > chunk.owner[chunk.entries][chunk.entry_of])
         np.add.at(change, b.first[whole], 1)
@@ -301,7 +301,7 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
             starts = b.anchor[partly[own >> np.uint64(place) & np.uint64(1) == 1]] + place - left
             np.add.at(change, starts, 1)
             np.add.at(change, starts + length, -1)
-        gone = np.cumsum(change)[: len(chunk.data)] > 0
+        gone = np.cumsum(change, dtype=np.int32)[: len(chunk.data)] > 0
         found, at = [], 0
         for doc_id, size in zip(chunk.ids.tolist(), chunk.sizes.tolist()):
             own = gone[at : at + size]
