@@ -28,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.llm.texts import arrow_schema, record_batch, texts_of
@@ -151,7 +151,15 @@ class CountFilter:
         return out
 
 
-def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int = 10, common_words: int = 500_000,
+def _least_common(words: DataFrame, most: int) -> int:
+    """The lowest count from which on there are at most ``most`` words."""
+    # One row per distinct count: far fewer than words, and summed before they reach one task.
+    tally = words.groupBy("count").agg(F.count("*").alias("n")).select("count", F.sum("n").over(Window.orderBy(F.desc("count"))).alias("n"))
+    fits, any_count = tally.agg(F.min(F.when(F.col("n") <= most, F.col("count"))), F.max("count")).first()
+    return fits if fits is not None else (any_count or 0) + 1
+
+
+def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int = 10, common_words: int = 300_000,
                 smoothing: float = 20.0) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score), scores as log10 probabilities of the text."""
     spark = docs.sparkSession
@@ -178,13 +186,13 @@ def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int
     words = tables.where("kind = 0").select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(
         F.col("w.words").alias("key"), F.col("w.counts").alias("count"))
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    common = words.orderBy(F.desc("count"), "key").limit(common_words).toPandas().sort_values("key")
+    common = words.where(F.col("count") >= _least_common(words, common_words)).toArrow().sort_by("key")
     filters = []
     for kind in (0, 1):
         bits = tables.where(F.col("kind") == kind)
         sizes = {r[0]: r[1] for r in bits.select("bucket", F.length("bits")).collect()}
         filters.append(CountFilter(sizes, ((r[0], r[1]) for r in bits.select("bucket", "bits").toLocalIterator()), buckets))
-    model = spark.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["count"].to_numpy(np.int64), *filters))
+    model = spark.sparkContext.broadcast((common["key"].to_numpy(), common["count"].to_numpy(), *filters))
     del filters, common
     schema = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
               "rare array<long>")
