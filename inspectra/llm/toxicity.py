@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.llm.texts import map_texts
+from inspectra.session import materialize
 
 WORD = re.compile(r"[^\W\d_]+")
 FOLDS = 3
@@ -86,17 +86,12 @@ class Linear:
 class Chain:
     """One model per category, each fed with the probabilities of those before it."""
 
-    def __init__(self, categories: Sequence[str], min_documents: int = 8, max_features: int = 1000):
-        self.categories, self.min_documents, self.max_features = list(categories), min_documents, max_features
+    def __init__(self, categories: Sequence[str], max_features: int = 1000):
+        self.categories, self.max_features = list(categories), max_features
         self.known: dict[str, tuple[int, ...]] = {}
 
-    def fit(self, texts: list[set[str]], labels: pd.DataFrame) -> Chain:
-        number: dict[str, int] = {}
-        of_word = {w: [number.setdefault(f, len(number)) for f in features({w})] for w in sorted(set().union(*texts))}
-        rows = [np.unique(np.fromiter(chain.from_iterable(of_word[w] for w in t), int)) for t in texts]
-        common = np.bincount(np.concatenate([*rows, np.zeros(0, int)]), minlength=len(number)) >= self.min_documents
-        place, names = np.cumsum(common) - 1, [f for f, n in number.items() if common[n]]
-        rows = [place[r[common[r]]] for r in rows]
+    def fit(self, rows: list[np.ndarray], names: list[str], labels: pd.DataFrame) -> Chain:
+        """``rows`` hold the places in ``names`` of each document's features."""
         self.models, before = [], np.zeros((len(rows), 0))
         fold = np.arange(len(rows)) % FOLDS
         for category in self.categories:
@@ -150,18 +145,24 @@ class Chain:
 
 
 def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str] = ("quality", "toxic"),
-              max_rows: int = 6000) -> Chain:
+              max_rows: int = 6000, min_documents: int = 8) -> Chain:
     """A chain fitted on up to ``max_rows`` labelled documents, drawn evenly by the hash of their ids.
 
-    The words of the sampled texts are what the driver gathers.
+    Features that fewer than ``min_documents`` of them have are left out before anything reaches the driver.
     """
     ids = labels.select("doc_id", *categories).dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     sample = docs.select("doc_id", "text").join(F.broadcast(ids.select("doc_id")), "doc_id", "left_semi")
-    found = {r["doc_id"]: set(r["words"]) for r in map_texts(
-        sample, lambda doc_id, text: [(doc_id, sorted(words(text)))], "doc_id long, words array<string>").collect()}
-    rows = sorted((r for r in ids.collect() if r["doc_id"] in found), key=lambda r: r["doc_id"])
-    table = pd.DataFrame([[r[c] for c in categories] for r in rows], columns=list(categories), dtype=float)
-    return Chain(categories).fit([found[r["doc_id"]] for r in rows], table)
+    found = materialize(map_texts(sample, lambda doc_id, text: [(doc_id, sorted(features(words(text))))],
+                                  "doc_id long, features array<string>").select("doc_id", F.explode_outer("features").alias("feature")),
+                        "labelled-features")
+    names = [r[0] for r in found.groupBy("feature").count().where(
+        F.col("feature").isNotNull() & (F.col("count") >= min_documents)).select("feature").orderBy("feature").collect()]
+    numbered = docs.sparkSession.createDataFrame(list(enumerate(names)), "number int, feature string")
+    rows = {r[0]: np.array(sorted(set(r[1])), dtype=int) for r in found.join(F.broadcast(numbered), "feature", "left").groupBy(
+        "doc_id").agg(F.collect_list("number")).collect()}
+    known = sorted((r for r in ids.collect() if r["doc_id"] in rows), key=lambda r: r["doc_id"])
+    table = pd.DataFrame([[r[c] for c in categories] for r in known], columns=list(categories), dtype=float)
+    return Chain(categories).fit([rows[r["doc_id"]] for r in known], names, table)
 
 
 def score_toxicity(docs: DataFrame, model: Chain) -> DataFrame:
