@@ -28,7 +28,7 @@ def flag_rule_failures(inspections: DataFrame, catalog: DataFrame) -> DataFrame:
         "negative_score": F.coalesce(F.col("score") < 0, F.lit(False)),
         "unknown_grade": F.col("grade").isNotNull() & ~F.col("grade").isin(*KNOWN_GRADES),
         "unknown_code": F.col("violation_code").isNotNull() & F.col("_known_code").isNull(),
-        "bad_phone": F.col("phone").isNotNull() & ~F.col("phone").rlike("^[0-9]{10}$"),
+        "bad_phone": F.col("phone").isNotNull() & ~F.col("phone").rlike(r"^[0-9]{10}\z"),
     }
     failed = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]),

@@ -35,15 +35,17 @@ def establishment_history(inspections: DataFrame) -> DataFrame:
         F.count_if(F.col("grade") == "A").alias("_a"),
         F.count_if(F.col("grade") == "B").alias("_b"),
         F.count_if(F.col("grade") == "C").alias("_c"),
-        F.avg(F.when(F.col("score") >= 0, F.col("score"))).alias("mean_score"),
+        F.sum(F.when(F.col("score") >= 0, F.col("score"))).alias("_score_sum"),
+        F.count_if(F.col("score") >= 0).alias("_scored"),
         F.avg(F.when(F.col("critical_flag") == "Critical", 1.0).otherwise(0.0)).alias("critical_share"),
         F.max(F.when(graded, F.struct(d.alias("d"), F.col("grade").alias("g")))).alias("_latest"),
     )
     share = lambda c: F.when(F.col("_graded") > 0, F.col(c) / F.col("_graded"))
     return per.select(
         "camis", "n_rows", "_graded", "_a", "_b", "_c", share("_a").alias("share_a"),
-        share("_b").alias("share_b"), share("_c").alias("share_c"), "mean_score", "critical_share",
-        C.grade_ordinal(F.col("_latest.g")).cast("double").alias("latest_grade"),
+        share("_b").alias("share_b"), share("_c").alias("share_c"), "_score_sum", "_scored", "critical_share",
+        F.when(F.col("_latest").isNotNull(), F.struct(F.col("_latest.d").alias("day"), C.grade_ordinal(
+            F.col("_latest.g")).cast("double").alias("grade"))).alias("latest"),
     )
 
 
@@ -52,23 +54,25 @@ def listing_history(edges: DataFrame, history: DataFrame, listings: DataFrame) -
 
     ``edges`` is (camis, id); ``listings`` has id and rating (one current
     record per id).  Counts are summed over the linked establishments before
-    shares are taken, so an establishment weighs by its rows.
+    shares are taken, so an establishment weighs by its rows, and in the mean score by its scored rows.
     """
     joined = edges.join(history, "camis")
     pooled = joined.groupBy("id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.sum("_graded").alias("_graded"),
         F.sum("_a").alias("_a"), F.sum("_b").alias("_b"), F.sum("_c").alias("_c"),
-        (F.sum(F.col("mean_score") * F.col("n_rows")) / F.sum(F.when(F.col("mean_score").isNotNull(), F.col("n_rows")))).alias("mean_score"),
+        F.try_divide(F.sum("_score_sum"), F.sum("_scored")).alias("mean_score"),
         (F.sum(F.col("critical_share") * F.col("n_rows")) / F.sum("n_rows")).alias("critical_share"),
-        F.max("latest_grade").alias("latest_grade"),
+        F.max("latest")["grade"].alias("latest_grade"),
         F.count(F.lit(1)).alias("n_establishments"),
     )
+    # Without scores a listing gets the mean of the others: zero would be the best score there is.
+    pooled = pooled.crossJoin(F.broadcast(pooled.agg(F.avg("mean_score").alias("_usual_score"))))
     share = lambda c: F.coalesce(F.when(F.col("_graded") > 0, F.col(c) / F.col("_graded")), F.lit(0.0))
     feats = pooled.select(
         "id", "n_establishments",
         share("_a").alias("share_a"), share("_b").alias("share_b"), share("_c").alias("share_c"),
-        F.coalesce("mean_score", F.lit(0.0)).alias("mean_score"),
+        F.coalesce("mean_score", "_usual_score", F.lit(0.0)).alias("mean_score"),
         F.coalesce("critical_share", F.lit(0.0)).alias("critical_share"),
         F.coalesce("latest_grade", F.lit(0.0)).alias("latest_grade"),
         F.col("n_rows").cast("double").alias("n_rows"),
@@ -85,7 +89,7 @@ def predict_ratings(rows: DataFrame, seed: int = 42, weights=(0.7, 0.3), num_tre
     """
     assembler = VectorAssembler(inputCols=list(HISTORY_FEATURES), outputCol="features")
     data = assembler.transform(rows).withColumn(
-        "split", F.when(F.rand(seed) < weights[0], F.lit("train")).otherwise(F.lit("test"))
+        "split", F.when(F.pmod(F.xxhash64(F.lit(str(seed)), "id"), F.lit(1 << 30)) / float(1 << 30) < weights[0], F.lit("train")).otherwise(F.lit("test"))
     )
     train = data.where(F.col("split") == "train")
     model = RandomForestRegressor(labelCol="rating", featuresCol="features", numTrees=num_trees,

@@ -142,28 +142,35 @@ def first_n(df: DataFrame, n: int, order) -> DataFrame:
     return df.orderBy(*order).limit(n)
 
 
-def sample_exact(df: DataFrame, n: int, seed: int) -> DataFrame:
+def file_row_hash(seed: int):
+    """A seeded hash of each row's place in the files it was read from, however they are split into tasks."""
+    return F.xxhash64(F.lit(str(seed)), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+
+
+def sample_exact(df: DataFrame, n: int, seed: int, draw=None) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, every subset equally likely.
 
-    Each row gets an independent uniform number from a seeded generator and the
-    n smallest are kept.  The numbers depend on the input's partitioning, so
-    the same input read the same way gives the same rows.  Keeping n rows is the
+    Each row gets an independent uniform number and the n smallest are kept.
+    ``draw`` gives the numbers: :func:`file_row_hash` for tables read from
+    files, which repeats for any split.  Without it a seeded generator draws,
+    which repeats only for the same partitions.  Keeping n rows is the
     point of the operator; for large n use :func:`smallest_n` with a hash key.
     """
-    return df.withColumn("_u", F.rand(seed)).orderBy("_u").limit(n).drop("_u")
+    return df.withColumn("_u", F.rand(seed) if draw is None else draw).orderBy("_u").limit(n).drop("_u")
 
 
 def train_test_split(df: DataFrame, train_weight: float = 0.7, seed: int = 42,
-                     column: str = "split", keys=None) -> DataFrame:
+                     column: str = "split", keys=None, draw=None) -> DataFrame:
     """Label each row 'train' with probability ``train_weight``, else 'test'.
 
-    Without ``keys`` every row draws independently from a seeded generator.
+    Without ``keys`` every row draws independently: from ``draw``, a column of
+    hashes such as :func:`file_row_hash`, or else from a seeded generator.
     With ``keys`` the draw is a seeded hash of those columns, so rows sharing
     them (one inspection, say) fall on the same side, and the split does not
     depend on how the input is partitioned.
     """
-    if keys:
-        h = F.xxhash64(F.lit(str(seed)), *[F.col(k) for k in keys])
+    if keys or draw is not None:
+        h = F.xxhash64(F.lit(str(seed)), *[F.col(k) for k in keys]) if keys else draw
         u = (F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30))
     else:
         u = F.rand(seed)

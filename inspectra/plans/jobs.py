@@ -355,12 +355,12 @@ def grade_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_exact(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) inspection rows drawn uniformly without replacement, repeatably for a seed."""
-    return sampling.sample_exact(flows.inspections(spark, data_dir), n, seed)
+    return sampling.sample_exact(flows.inspections(spark, data_dir), n, seed, sampling.file_row_hash(seed))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Every inspection row labelled 'train' (probability 0.7) or 'test', repeatably for a seed."""
-    return sampling.train_test_split(flows.inspections(spark, data_dir), 0.7, seed)
+    return sampling.train_test_split(flows.inspections(spark, data_dir), 0.7, seed, draw=sampling.file_row_hash(seed))
 
 
 def approx_restaurants_per_code(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,13 +79,14 @@ def read_inspections_csv(spark: SparkSession, path: str, lower_case: bool = True
     and unknown ones are text.  Records that fail to parse keep their raw text
     in ``_corrupt_record``; see :func:`parse_failures`.
     """
-    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    header = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path).columns
     names = [normalize_header(h).lower() if lower_case else normalize_header(h) for h in header]
     known = {f.name: f.dataType for f in schemas.INSPECTIONS.fields}
     fields = [T.StructField(n, known.get(n, T.StringType())) for n in names]
     fields.append(T.StructField(CORRUPT_COLUMN, T.StringType()))
     df = (
         spark.read.options(**CSV_READ_OPTIONS)
+        .option("multiLine", "true")  # quoted fields may hold line breaks
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .option("enforceSchema", "true")
@@ -93,7 +94,7 @@ def read_inspections_csv(spark: SparkSession, path: str, lower_case: bool = True
         .csv(path)
     )
     wanted = [c for c in schemas.INSPECTION_COLUMNS if c in names]
-    return df.select(*wanted, CORRUPT_COLUMN)
+    return df.select(*wanted, *[c for c in names if c not in known], CORRUPT_COLUMN)
 
 
 def parse_failures(df: DataFrame) -> DataFrame:

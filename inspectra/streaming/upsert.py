@@ -102,7 +102,7 @@ def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
 
 
 def start_upsert(spark: SparkSession, feed_dir: str, state_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+                 max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
     """Merge every arriving batch into the state table."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:

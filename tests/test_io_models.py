@@ -24,15 +24,15 @@ def test_csv_round_trip_keeps_nulls_empties_and_quotes(spark):
 
 def test_inspections_csv_reader_normalises_headers(spark):
     out = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/o"
-    df = spark.createDataFrame(
-        [(30000001, "00123", "2024-01-02 03:04:05"), (30000002, "", None)],
-        "camis long, zipcode string, record_date string",
-    ).withColumn("record_date", F.to_timestamp("record_date"))
-    sinks.write_csv(df.toDF("CAMIS", "ZIP CODE", "RECORD\tDATE"), out)
+    rows = [(30000001, 'The "Old\nMill"', "00123", "2024-01-02 03:04:05"), (30000002, None, "", None)]
+    df = spark.createDataFrame(rows, "camis long, dba string, zip string, record_date string").withColumn(
+        "record_date", F.to_timestamp("record_date"))
+    sinks.write_csv(df.toDF("CAMIS", "DBA", "ZIP CODE", "RECORD\tDATE"), out)
     back = readers.read_inspections_csv(spark, out)
-    assert back.columns == ["camis", readers.CORRUPT_COLUMN] or "camis" in back.columns
+    assert back.columns == ["camis", "dba", "record_date", "zip_code", readers.CORRUPT_COLUMN]
+    assert Counter((r.camis, r.dba, r.zip_code) for r in back.collect()) == Counter(r[:3] for r in rows)
     got = spark.read.options(**readers.CSV_READ_OPTIONS).csv(out).columns
-    assert [readers.normalize_header(c).lower() for c in got] == ["camis", "zip_code", "record_date"]
+    assert [readers.normalize_header(c).lower() for c in got] == ["camis", "dba", "zip_code", "record_date"]
     assert readers.parse_failures(back).first()[0] == 0
 
 
@@ -61,15 +61,15 @@ def brute_chi2(pairs):
 
 
 def test_chi_square_matches_brute_force_and_selects(spark):
-    # The three rows of a small selector example: features and a click label.
-    data = [([0.0, 0.0, 18.0, 1.0], 1.0), ([0.0, 1.0, 12.0, 0.0], 0.0), ([1.0, 0.0, 15.0, 0.1], 0.0)]
+    # b follows the label, c differs in every row, a and d have little to do with it.
+    data = [([i % 3 / 2, float(i % 2), 7.5 * i, float(i > 4)], float(i % 2)) for i in range(8)]
     df = spark.createDataFrame([(l, *f) for f, l in data], "label double, a double, b double, c double, d double")
     table = {r.feature: r for r in selection.select_by_chi_square(df, ["a", "b", "c", "d"]).collect()}
     for i, name in enumerate("abcd"):
         stat, dof = brute_chi2([(f[i], l) for f, l in data])
         assert abs(table[name].statistic - stat) < 1e-9 and table[name].degrees_of_freedom == dof
-    assert [n for n, r in table.items() if r.selected] == ["c"]
-    assert abs(table["a"].statistic - 0.75) < 1e-12 and abs(table["c"].statistic - 3.0) < 1e-12
+    assert [n for n, r in table.items() if r.selected] == ["b"]
+    assert abs(table["b"].statistic - 8) < 1e-12 and abs(table["c"].statistic - 8) < 1e-12
 
 
 def test_chi2_survival_known_values():
@@ -80,9 +80,9 @@ def test_chi2_survival_known_values():
 
 
 def test_frequency_one_hot(spark):
-    df = spark.createDataFrame([(c,) for c in ["a", "b", "c", "a", "a", "c", None]], "cuisine_description string")
+    df = spark.createDataFrame([(c,) for c in [None, "tea", "soup", "bread", "soup", "bread", "soup", "tea", "bread", "soup"]], "cuisine_description string")
     got = {r.cuisine_description: (r.cuisine_index, r.one_hot) for r in features.one_hot_encoding(df, "cuisine_description").collect()}
-    assert got == {"a": (0, [1.0, 0.0]), "c": (1, [0.0, 1.0]), "b": (2, [0.0, 0.0])}
+    assert got == {"soup": (0, [1.0, 0.0]), "bread": (1, [0.0, 1.0]), "tea": (2, [0.0, 0.0])}
 
 
 def test_vector_index_categories(spark):

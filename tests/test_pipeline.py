@@ -75,49 +75,37 @@ def test_exclude_types_case_sensitive(spark):
     assert got == ["Cycle / Reopening visit", "Re-opening", None]
 
 
-def golden_valid_rows():
-    # Code profiles made up for the test from whole counts: per code the rows
-    # graded A, B and C and a score sum spread over them.
-    table = {
-        "02B": (140, 237, 171, 13262), "03C": (0, 0, 1, 41), "04D": (1, 1, 1, 57),
-        "04F": (0, 4, 1, 139), "04J": (10, 11, 19, 1086), "06A": (53, 63, 63, 4218),
-        "10J": (22, 2, 8, 435),
-    }
-    rows = []
-    for code, (a, b, c, total) in table.items():
-        grades = ["A"] * a + ["B"] * b + ["C"] * c
-        base, extra = divmod(total, len(grades))
-        for i, g in enumerate(grades):
-            rows.append((code, base + (1 if i < extra else 0), g))
-    return rows
-
-
-def test_golden_code_profiles(spark):
-    valid = spark.createDataFrame(golden_valid_rows(), "violation_code string, score int, grade string")
+def valid_rows():
+    """Per code, rows graded A, B and C that all have one score; made up for the test."""
+    table = {"11A": (30, 10, 5, 10), "12B": (5, 20, 10, 20), "13C": (2, 3, 9, 33), "14D": (6, 1, 2, 30)}
+    return [(code, score, g) for code, (a, b, c, score) in table.items() for g in "A" * a + "B" * b + "C" * c]
+
+
+def test_code_profiles(spark):
+    valid = spark.createDataFrame(valid_rows(), "violation_code string, score int, grade string")
     got = {r.violation_code: r for r in profiles.code_profile(valid).collect()}
-    expected = {"02B": ("B", "B"), "03C": ("C", "C"), "04D": ("B", "A"), "04F": ("C", "B"),
-                "04J": ("B", "C"), "06A": ("B", "B"), "10J": ("B", "A")}
-    for code, (mean_grade, modal) in expected.items():
-        assert (got[code].mean_grade, got[code].modal_grade) == (mean_grade, modal), code
+    # Scores up to 13 are an A and up to 27 a B; the modal grade is the one with most rows.
+    expected = {"11A": ("A", "A"), "12B": ("B", "B"), "13C": ("C", "C"), "14D": ("C", "A")}
+    for code, grades in expected.items():
+        assert (got[code].mean_grade, got[code].modal_grade) == grades, code
         assert abs(got[code].p_a + got[code].p_b + got[code].p_c - 1) < 1e-12
     joint = profiles.code_grade_joint(valid).agg(F.sum(F.col("j_a") + F.col("j_b") + F.col("j_c"))).first()[0]
     assert abs(joint - 1) < 1e-12
 
 
-def test_estimates_from_golden_weights(spark):
-    valid = spark.createDataFrame(golden_valid_rows(), "violation_code string, score int, grade string")
+def test_estimates_from_code_weights(spark):
+    valid = spark.createDataFrame(valid_rows(), "violation_code string, score int, grade string")
     joint = profiles.code_grade_joint_counts(valid)
+    # p1 sums to A 32, B 13, C 14 and p2 to A 13, B 32, C 46; unknown and empty codes weigh nothing.
     restaurants = spark.createDataFrame(
-        [("p1", "n1", "B", ["03C", "04F"]), ("p2", "n2", "C", ["03C", "03C", "03C", "03C", "04F"]),
+        [("p1", "n1", "A", ["11A", "13C"]), ("p2", "n2", "B", ["13C", "13C", "13C", "13C", "12B"]),
          ("p3", "n3", "A", ["99Z"]), ("p4", "n4", None, [""]), ("p5", "n5", "A", ["", ""])],
         "phone string, name string, grade string, violation_codes array<string>",
     )
-    got = {r.phone: r for r in estimate.restaurant_grade_estimates(restaurants, joint).collect()}
-    assert got["p1"].estimated_grade == "B" and got["p2"].estimated_grade == "C"
-    assert got["p3"].estimated_grade == "A" and "p4" not in got and got["p5"].estimated_grade == "A"
-    err = estimate.estimate_error(
-        estimate.restaurant_grade_estimates(restaurants, joint)).first()
-    assert (err.scored, err.wrong) == (4, 0) and err.error_rate == 0.0
+    estimates = estimate.restaurant_grade_estimates(restaurants, joint)
+    assert {r.phone: r.estimated_grade for r in estimates.collect()} == {"p1": "A", "p2": "C", "p3": "A", "p5": "A"}
+    err = estimate.estimate_error(estimates).first()
+    assert (err.scored, err.wrong) == (4, 1) and err.error_rate == 0.25
 
 
 def test_minmax_constant_column_unchanged(spark):

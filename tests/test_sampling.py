@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from inspectra.plans import jobs
 from inspectra.operators import sampling
 
 
@@ -132,3 +133,17 @@ def test_trivial_name_length():
     assert trivial_name_length(0.8, min_matches=1) == -1
     with pytest.raises(ValueError):
         trivial_name_length(0.0)
+
+
+def test_draws_from_files_do_not_depend_on_the_split(spark, sf_small):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = []
+    try:
+        for size in (before, "64k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = jobs.sample_exact(spark, sf_small, 50).collect()
+            split = jobs.train_test_split(spark, sf_small).groupBy("split").count().collect()
+            found.append((sorted(map(str, rows)), sorted(map(tuple, split))))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] == found[1]
