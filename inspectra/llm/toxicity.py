@@ -57,7 +57,7 @@ class Linear:
         self.penalty, self.steps = penalty, steps
 
     def fit(self, rows: list[np.ndarray], dense: np.ndarray, y: np.ndarray, n_words: int) -> Linear:
-        sizes = np.array([len(r) for r in rows])
+        sizes = np.array([len(r) for r in rows], dtype=int)
         at, cols = np.repeat(np.arange(len(rows)), sizes), np.concatenate([*rows, np.zeros(0, int)]).astype(int)
         share = (y.sum() + 0.5) / (len(y) + 1)
         w, v, bias = np.zeros(n_words), np.zeros(dense.shape[1]), float(np.log(share / (1 - share)))
