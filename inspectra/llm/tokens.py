@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words whose ids a worker remembers: those met since the last turnover, and as many from before.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: Words that show whether a tokenizer treats words and marks after them one by one.
 SAMPLES = ("the", "tokenizer", "qxzvw", "grün", "ñandú", "élève")
 #: Words of letters below this need no Unicode normalisation.

@@ -13,7 +13,7 @@ length.  Scoring reads every text whole.
 Null texts count as empty and get the probabilities of a text without known
 words.  A null label leaves a document out of that category's training.  A
 category whose sample has one class only gets that class's share as its
-constant probability.  Repeated rows are scored alike.
+constant probability; one without labels gets zero.  Repeated rows are scored alike.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ class Linear:
     def fit(self, rows: list[np.ndarray], dense: np.ndarray, y: np.ndarray, n_words: int) -> Linear:
         sizes = np.array([len(r) for r in rows], dtype=int)
         at, cols = np.repeat(np.arange(len(rows)), sizes), np.concatenate([*rows, np.zeros(0, int)]).astype(int)
-        share = (y.sum() + 0.5) / (len(y) + 1)
+        share = (y.sum() + 0.5) / (len(y) + 1) if len(y) else 1e-9
         w, v, bias = np.zeros(n_words), np.zeros(dense.shape[1]), float(np.log(share / (1 - share)))
         if len(set(y.tolist())) < 2:
             self.w, self.v, self.bias = w, v, bias
@@ -130,7 +130,7 @@ class Chain:
         """The known features of one word; answers are kept for the words met lately."""
         found = self.known.get(word)
         if found is None:
-            if len(self.known) > 200_000:
+            if len(self.known) > 100_000:
                 self.known.clear()
             found = self.known[word] = tuple(self.number[w] for w in features({word}) if w in self.number)
         return found
