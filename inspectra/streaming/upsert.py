@@ -1,17 +1,17 @@
 """A current-state table of each establishment's latest inspection, merged per batch.
 
-State: for every camis, the row versions of its latest inspection.  A batch
-is merged by camis: the state rows and the batch rows of each camis are
-pooled, the latest inspection is chosen again (greatest parsed date, then
+State: for every camis, the row versions of its latest inspection.  Rows are
+merged by camis: old and new rows of each camis are pooled, the latest inspection is chosen again (greatest parsed date, then
 inspection type) and, within it, only the newest record_date of each
 (inspection_date, inspection_type, violation_code) version group is kept.
 Older inspections can never become latest again, so nothing else is needed.
 
-Each batch writes a new state version, ``state/v=<batch id>``, computed from
-the newest version before it, once: a replayed batch finds its version
-committed and writes nothing, so replays change nothing and no version is
-ever overwritten.  The stream checkpoint resumes after the last
-committed batch.
+Merging is a maximum, so it may be done in any grouping and any number of
+times.  A batch therefore writes only its own reduced rows, to
+``state/stream=<id>/batch=<number>``.  Every so many batches the stream writes
+all of its rows merged, as ``base=<number>``, and reading starts there.  A
+replayed batch finds its output committed and writes nothing; a new stream over
+an old state adds to it.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inspectra.functions import columns as C
 from inspectra.streaming.feed import read_feed
-from inspectra.streaming.versions import batch_folders, committed_attempt, write_once
+from inspectra.streaming.versions import committed_attempt, folders, stream_id, write_once
 
 STATE = T.StructType(
     [
@@ -47,13 +47,12 @@ def state_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, batch_rows: DataFrame) -> DataFrame:
-    """New state from the old state and a batch in state form.
+def merge_state(pool: DataFrame) -> DataFrame:
+    """The state that rows in state form, old and new ones together, amount to.
 
     Both steps are grouped maxima keyed by camis, so the merge is two
     aggregations and two joins, with no per-camis sort.
     """
-    pool = state.unionByName(batch_rows)
     latest = pool.groupBy("camis").agg(
         F.max(F.struct("inspection_date", "inspection_type")).alias("_latest")
     )
@@ -84,32 +83,38 @@ def current_state(state: DataFrame) -> DataFrame:
     )
 
 
-def committed_versions(spark: SparkSession, state_dir: str) -> list[int]:
-    """Batch ids of the state versions whose write committed."""
-    return [v for v, _ in batch_folders(spark, state_dir, "v=")]
-
-
-def read_version(spark: SparkSession, state_dir: str, version: int | None) -> DataFrame:
-    if version is None:
-        return spark.createDataFrame([], STATE)
-    path = committed_attempt(spark, f"{state_dir}/v={version:012d}")
-    return spark.read.schema(STATE).parquet(path)
+def _stream_rows(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    """A stream's newest merged base and the batches after it, up to batch ``before``."""
+    number = lambda name: int(name.partition("=")[2])
+    found = lambda prefix: [n for n in folders(spark, root, prefix) if before is None or number(n) < before]
+    paths, since = [], -1
+    for name in reversed(found("base=")):
+        if path := committed_attempt(spark, f"{root}/{name}"):
+            paths, since = [path], number(name)
+            break
+    later = [committed_attempt(spark, f"{root}/{n}") for n in found("batch=") if number(n) > since]
+    paths += [p for p in later if p]
+    return spark.read.schema(STATE).parquet(*paths) if paths else spark.createDataFrame([], STATE)
 
 
 def latest_state(spark: SparkSession, state_dir: str) -> DataFrame:
-    versions = committed_versions(spark, state_dir)
-    return read_version(spark, state_dir, versions[-1] if versions else None)
+    """The state after all committed batches of every stream that wrote to ``state_dir``."""
+    pool = spark.createDataFrame([], STATE)
+    for name in folders(spark, state_dir, "stream="):
+        pool = pool.unionByName(_stream_rows(spark, f"{state_dir}/{name}"))
+    return merge_state(pool)
 
 
 def start_upsert(spark: SparkSession, feed_dir: str, state_dir: str, checkpoint_dir: str,
-                 max_files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
-    """Merge every arriving batch into the state table."""
+                 max_files_per_trigger: int = 1000, available_now: bool = True, merge_every: int = 50) -> StreamingQuery:
+    """Merge every arriving batch into the state table; each ``merge_every``-th writes a merged base."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        previous = [v for v in committed_versions(spark, state_dir) if v < batch_id]
-        old = read_version(spark, state_dir, previous[-1] if previous else None)
-        new = merge_state(old, state_rows(batch))
-        write_once(new, f"{state_dir}/v={batch_id:012d}")
+        root = f"{state_dir}/stream={stream_id(batch)}"
+        rows, kind = state_rows(batch), "batch"
+        if batch_id % merge_every == merge_every - 1:
+            rows, kind = rows.unionByName(_stream_rows(batch.sparkSession, root, before=batch_id)), "base"
+        write_once(merge_state(rows), f"{root}/{kind}={batch_id:012d}")
 
     writer = (
         read_feed(spark, feed_dir, max_files_per_trigger).writeStream
@@ -120,5 +125,4 @@ def start_upsert(spark: SparkSession, feed_dir: str, state_dir: str, checkpoint_
     return writer.start()
 
 
-__all__ = ["STATE", "state_rows", "merge_state", "current_state", "latest_state", "start_upsert",
-           "committed_versions"]
+__all__ = ["STATE", "state_rows", "merge_state", "current_state", "latest_state", "start_upsert"]

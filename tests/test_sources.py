@@ -44,11 +44,11 @@ def test_filter_class_and_first_n(spark):
 
 
 def test_write_once_keeps_the_first_commit(spark):
-    from inspectra.streaming.versions import batch_folders, committed_attempt, write_once
+    from inspectra.streaming.versions import committed_attempt, folders, write_once
 
     root = tempfile.mkdtemp(prefix="versions-", dir="/tmp")
     first = write_once(spark.createDataFrame([(1,)], "x int"), f"{root}/v=000000000001")
     again = write_once(spark.createDataFrame([(2,)], "x int"), f"{root}/v=000000000001")
     assert first == again == committed_attempt(spark, f"{root}/v=000000000001")
     assert [r.x for r in spark.read.parquet(first).collect()] == [1]
-    assert [b for b, _ in batch_folders(spark, root, "v=")] == [1]
+    assert folders(spark, root, "v=") == ["v=000000000001"]
