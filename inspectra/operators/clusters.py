@@ -21,14 +21,14 @@ from inspectra.operators.linkage import link_key_pairs
 from inspectra.session import materialize
 
 
-def link_edges(inspections: DataFrame, responses: DataFrame) -> DataFrame:
-    """Distinct (camis, id) pairs where some row of the camis links to the business."""
+def linked_businesses(inspections: DataFrame, responses: DataFrame, fields: list[str]) -> DataFrame:
+    """Distinct (camis, *fields) of every business that some row of the camis links to."""
     ins = inspections.select(
         "camis", C.title_case("dba").alias("name"),
         C.build_address("building", "street").alias("address"), "phone",
     ).where(F.col("address").isNotNull()).distinct()
-    lst = listing_occurrences(responses, ["id", "address1", "listing_name", "display_phone"]).where(
-        F.col("address1").isNotNull() & F.col("id").isNotNull()
+    lst = listing_occurrences(responses, [*fields, "address1", "listing_name", "display_phone"]).where(
+        F.col("address1").isNotNull()
     ).distinct()
     pairs = link_key_pairs(
         ins.select("address", "name", "phone").distinct(),
@@ -48,7 +48,23 @@ def link_edges(inspections: DataFrame, responses: DataFrame) -> DataFrame:
         (F.col("w.address") == F.col("l.address1"))
         & F.col("w.listing_name").eqNullSafe(F.col("l.listing_name"))
         & F.col("w.display_phone").eqNullSafe(F.col("l.display_phone")),
-    ).select(F.col("w.camis").alias("camis"), F.col("l.id").alias("id")).distinct()
+    ).select("w.camis", *[f"l.{f}" for f in fields]).distinct()
+
+
+def link_edges(inspections: DataFrame, responses: DataFrame) -> DataFrame:
+    """Distinct (camis, id) pairs where some row of the camis links to the business."""
+    return linked_businesses(inspections, responses, ["id"]).where(F.col("id").isNotNull())
+
+
+def unlinked_establishments(inspections: DataFrame, responses: DataFrame) -> DataFrame:
+    """Every camis that no business matches, its rows, and how far the match got."""
+    listed = listing_occurrences(responses, ["address1"]).where(F.col("address1").isNotNull()).distinct()
+    places = inspections.groupBy("camis", C.build_address("building", "street").alias("address")).agg(F.count(F.lit(1)).alias("n"))
+    seen = places.join(listed, places["address"] == listed["address1"], "left").groupBy("camis").agg(
+        F.count("address").alias("addresses"), F.count("address1").alias("listed"), F.sum("n").alias("n_rows"))
+    reason = F.when(F.col("addresses") == 0, "no_address").when(F.col("listed") == 0, "no_listing_at_address").otherwise("no_match")
+    return seen.join(linked_businesses(inspections, responses, []), "camis", "left_anti").select(
+        "camis", reason.alias("reason"), "n_rows")
 
 
 def connected_clusters(edges: DataFrame) -> DataFrame:

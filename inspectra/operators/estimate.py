@@ -132,14 +132,32 @@ def code_weight_lookup(restaurants: DataFrame, joint_counts: DataFrame) -> DataF
     )
 
 
-def estimate_establishments(inspections: DataFrame, joint_counts: DataFrame) -> DataFrame:
-    """Estimated grade per camis with at least one non-null violation code."""
-    counts = (
-        inspections.where(F.col("violation_code").isNotNull())
-        .groupBy("camis", "violation_code")
-        .agg(F.count(F.lit(1)).alias("n"))
+def code_grade_table(inspections: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per (keys, violation_code): its rows n, its valid rows of each grade, and its greatest grade.
+
+    Written once, this small table serves for the weights, the totals and the
+    sums alike, so the inspections are read a single time.
+    """
+    valid = (F.col("violation_code") != "") & (F.col("score") >= 0)
+    return inspections.groupBy(*keys, "violation_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.sum(F.when(valid, one).otherwise(0)).alias(c) for one, c in zip(C.grade_indicator("grade"), _WEIGHT_COLS)],
+        F.max("grade").alias("grade"),
     )
-    return estimate_from_code_counts(counts, joint_counts, ["camis"]).select(
+
+
+def joint_counts_of(table: DataFrame) -> DataFrame:
+    """The valid rows per code and grade, and their total, from a :func:`code_grade_table`."""
+    counts = table.groupBy("violation_code").agg(*[F.sum(c).alias(c) for c in _WEIGHT_COLS]).where(
+        F.col("n_a") + F.col("n_b") + F.col("n_c") > 0)
+    total = counts.agg(F.sum(F.col("n_a") + F.col("n_b") + F.col("n_c")).alias("n_total"))
+    return counts.crossJoin(F.broadcast(total))
+
+
+def estimate_establishments(table: DataFrame) -> DataFrame:
+    """Estimated grade per camis with at least one non-null violation code, from a table keyed by camis."""
+    codes = table.where(F.col("violation_code").isNotNull()).select("camis", "violation_code", "n")
+    return estimate_from_code_counts(codes, joint_counts_of(table), ["camis"]).select(
         "camis", "s_a", "s_b", "s_c", "estimated_grade"
     )
 
@@ -147,20 +165,17 @@ def estimate_establishments(inspections: DataFrame, joint_counts: DataFrame) ->
 INSPECTION_KEYS = ["camis", "inspection_date", "inspection_type"]
 
 
-def harsh_grade_flags(inspections: DataFrame, joint_counts: DataFrame) -> DataFrame:
-    """Inspections graded B or C whose codes' weights point to A.
+def harsh_grade_flags(table: DataFrame) -> DataFrame:
+    """Inspections graded B or C whose codes' weights point to A, from a table keyed by inspection.
 
     An inspection is the rows sharing (camis, inspection_date, inspection_type);
     its grade is the greatest non-null grade among them.
     """
     k = INSPECTION_KEYS
-    per_code = inspections.groupBy(*k, "violation_code").agg(
-        F.count(F.lit(1)).alias("n"), F.max("grade").alias("_g")
-    )
-    grade = per_code.groupBy(*k).agg(F.max("_g").alias("grade"))
+    grade = table.groupBy(*k).agg(F.max("grade").alias("grade"))
     graded = grade.where(F.col("grade").isin("B", "C"))
-    codes = per_code.where(F.col("violation_code").isNotNull()).select(*k, "violation_code", "n")
-    est = estimate_from_code_counts(codes, joint_counts, k)
+    codes = table.where(F.col("violation_code").isNotNull()).select(*k, "violation_code", "n")
+    est = estimate_from_code_counts(codes, joint_counts_of(table), k)
     out = graded.join(est, [graded[c].eqNullSafe(est[c]) for c in k], "left").select(
         *[graded[c] for c in k], "grade",
         F.coalesce(est["c_a"], F.lit(0)).alias("c_a"), F.coalesce(est["c_b"], F.lit(0)).alias("c_b"),

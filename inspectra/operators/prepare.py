@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
@@ -111,16 +111,21 @@ def filter_graded(df: DataFrame, grade: str = "grade") -> DataFrame:
     return df.where(g.isNotNull() & ~g.rlike(r"^\s*$"))
 
 
-def exclude_inspection_types(df: DataFrame, patterns=EXCLUDED_TYPE_PATTERNS,
-                             column: str = "inspection_type", ignore_case: bool = False) -> DataFrame:
-    """Drop rows whose inspection type contains any pattern; a null type is kept."""
+def wanted_type(patterns=EXCLUDED_TYPE_PATTERNS, column: str = "inspection_type", ignore_case: bool = False) -> Column:
+    """Whether the inspection type contains none of the patterns; true for a null type."""
     t = F.coalesce(F.col(column), F.lit(""))
     if ignore_case:
         t = F.lower(t)
     keep = F.lit(True)
     for p in patterns:
         keep = keep & ~t.contains(p.lower() if ignore_case else p)
-    return df.where(keep)
+    return keep
+
+
+def exclude_inspection_types(df: DataFrame, patterns=EXCLUDED_TYPE_PATTERNS,
+                             column: str = "inspection_type", ignore_case: bool = False) -> DataFrame:
+    """Drop rows whose inspection type contains any pattern; a null type is kept."""
+    return df.where(wanted_type(patterns, column, ignore_case))
 
 
 def filter_class(df: DataFrame, grade: str, column: str = "grade") -> DataFrame:

@@ -8,11 +8,12 @@ which is broadcast: its size is fixed at one row whatever the data.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
-from inspectra.operators.prepare import valid_violations
+from inspectra.operators.prepare import exclude_inspection_types, valid_violations
+from inspectra.session import materialize
 
 
 def code_grade_counts(valid: DataFrame) -> DataFrame:
@@ -59,9 +60,8 @@ def code_grade_joint_counts(valid: DataFrame) -> DataFrame:
     These integer counts are the joint weights before division, so that sums
     of weights can be compared exactly.
     """
-    counts = code_grade_counts(valid)
-    # The total is summed from the per-code counts (one row per code), so
-    # the rows are scanned once.
+    # Written first, one row per code, so that the total doesn't scan the rows again.
+    counts = materialize(code_grade_counts(valid), "code-grade-counts")
     total = counts.agg(F.sum("n_rows").alias("n_total"))
     return counts.crossJoin(F.broadcast(total)).select(
         "violation_code", "n_a", "n_b", "n_c", "n_total"
@@ -122,6 +122,46 @@ def code_listing_profile(linked: DataFrame) -> DataFrame:
     )
 
 
+def code_rating_profile(linked: DataFrame) -> DataFrame:
+    """Linked rows per violation code and listing rating; a missing rating has a row of its own."""
+    return linked.where(F.col("violation_code").isNotNull()).groupBy("violation_code", "rating").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
+def code_category_profile(inspections: DataFrame, linked_food: DataFrame) -> DataFrame:
+    """Of the establishments linked to each food category, the share cited for each code.
+
+    ``linked_food`` is (camis, food), food being the category titles of a linked business.
+    """
+    has = materialize(linked_food.select("camis", F.explode("food").alias("category")).where(
+        F.col("category").isNotNull()).distinct(), "establishment-categories")
+    cited = inspections.select("camis", "violation_code").where(F.col("violation_code").isNotNull()).distinct()
+    both = cited.join(has, "camis").groupBy("violation_code", "category").agg(F.count(F.lit(1)).alias("n_establishments"))
+    totals = has.groupBy("category").agg(F.count(F.lit(1)).alias("category_establishments"))
+    return both.join(totals, "category").select(
+        "violation_code", "category", "n_establishments", "category_establishments",
+        (F.col("n_establishments") / F.col("category_establishments")).alias("share"))
+
+
+def violation_repeats(inspections: DataFrame) -> DataFrame:
+    """Per code, the visits citing it that had a next visit, and those whose next visit cites it again.
+
+    A visit is an establishment's inspections of one day.  Citations are
+    reduced to distinct rows first, so the window holds the days of one
+    establishment and no more.
+    """
+    day = C.parse_date("inspection_date")
+    rows = exclude_inspection_types(inspections).where(day.isNotNull() & (F.col("inspection_date") != "01/01/1900"))
+    cited = materialize(rows.select("camis", day.alias("day"), "violation_code").distinct(), "citations")
+    visits = cited.select("camis", "day").distinct().withColumn(
+        "next_day", F.lead("day").over(Window.partitionBy("camis").orderBy("day"))).where(F.col("next_day").isNotNull())
+    codes = cited.where(F.col("violation_code").isNotNull())
+    again = codes.select("camis", F.col("day").alias("next_day"), "violation_code", F.lit(1).alias("again"))
+    counts = codes.join(visits, ["camis", "day"]).join(again, ["camis", "next_day", "violation_code"], "left").groupBy(
+        "violation_code").agg(F.count(F.lit(1)).alias("n_cited"), F.count("again").alias("n_repeated"))
+    return counts.withColumn("repeat_share", F.col("n_repeated") / F.col("n_cited"))
+
+
 CORRELATION_VARIABLES = ("rating", "price", "review_count", "score", "grade")
 
 

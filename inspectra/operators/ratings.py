@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
+from inspectra.operators.prepare import wanted_type
 
 HISTORY_FEATURES = ("share_a", "share_b", "share_c", "mean_score", "critical_share",
                     "latest_grade", "n_rows")
@@ -80,6 +81,31 @@ def listing_history(edges: DataFrame, history: DataFrame, listings: DataFrame) -
     return feats.join(listings.select("id", "rating").where(F.col("rating").isNotNull()), "id")
 
 
+def listing_visits(edges: DataFrame, inspections: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per linked listing id, the pooled visits of its establishments: counts, mean score, grades, latest grade.
+
+    A visit is an establishment's inspections of one date text, without
+    reopening and non-operational ones; its score and grade are the greatest.
+    Visits are summed per establishment before they meet the links.
+    """
+    day, wanted = C.parse_date("inspection_date"), wanted_type()
+    visits = inspections.where(~F.col("inspection_date").eqNullSafe("01/01/1900")).groupBy("camis", "inspection_date").agg(
+        F.max(F.when(wanted & (F.col("score") >= 0), F.col("score"))).alias("score"),
+        F.max("grade").alias("grade"), F.max(wanted).alias("wanted")).where("wanted")
+    graded = F.when(day.isNotNull() & F.col("grade").isin(*C.GRADES), F.struct(day.alias("day"), "grade"))
+    per_camis = visits.groupBy("camis").agg(
+        F.count(F.lit(1)).alias("n_visits"), F.count("score").alias("n_scored"), F.sum("score").alias("score_sum"),
+        *[F.count_if(F.col("grade") == g).alias(f"n_{g.lower()}") for g in C.GRADES], F.max(graded).alias("latest"))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    pooled = edges.join(per_camis, "camis", "left").groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_establishments"), total("n_visits"), total("n_scored"),
+        F.try_divide(F.sum("score_sum"), F.sum("n_scored")).alias("mean_score"),
+        total("n_a"), total("n_b"), total("n_c"), F.max("latest").alias("latest"))
+    return pooled.join(listings.select("id", "rating"), "id").select(
+        "id", "rating", "n_establishments", "n_visits", "n_scored", "mean_score", "n_a", "n_b", "n_c",
+        F.col("latest.day").alias("latest_date"), F.col("latest.grade").alias("latest_grade"))
+
+
 def predict_ratings(rows: DataFrame, seed: int = 42, weights=(0.7, 0.3), num_trees: int = 20):
     """Fit a forest regressor on a seeded split; returns (predictions, metrics).
 

@@ -85,6 +85,27 @@ def code_listing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.code_listing_profile(flows.linked_rows(spark, data_dir))
 
 
+def code_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linked rows per violation code and rating of the listings its citations linked to."""
+    return profiles.code_rating_profile(flows.linked_rows(spark, data_dir))
+
+
+def code_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per violation code and listing food category, how many of the category's establishments were cited for it."""
+    insp = flows.inspections(spark, data_dir)
+    return profiles.code_category_profile(insp, clusters.linked_businesses(insp, flows.responses(spark, data_dir), ["food"]))
+
+
+def unlinked_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments that no listing matches, with the reason and their inspection rows."""
+    return clusters.unlinked_establishments(flows.inspections(spark, data_dir), flows.responses(spark, data_dir))
+
+
+def violation_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per violation code, how often an establishment is cited for it again at its next visit."""
+    return profiles.violation_repeats(flows.inspections(spark, data_dir))
+
+
 # ------------------------------------------------------ recover, balance, profile
 
 def graded_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -331,16 +352,14 @@ def code_grade_joint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each establishment's grade estimated by summing joint code weights over all its cited codes."""
-    insp = flows.inspections(spark, data_dir)
-    joint = profiles.code_grade_joint_counts(prepare.valid_violations(insp))
-    return estimate.estimate_establishments(insp, joint)
+    table = estimate.code_grade_table(flows.inspections(spark, data_dir), ["camis"])
+    return estimate.estimate_establishments(materialize(table, "code-grades"))
 
 
 def harsh_grade_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections graded B or C whose codes' weights point to grade A."""
-    insp = flows.inspections(spark, data_dir)
-    joint = profiles.code_grade_joint_counts(prepare.valid_violations(insp))
-    return estimate.harsh_grade_flags(insp, joint)
+    table = estimate.code_grade_table(flows.inspections(spark, data_dir), estimate.INSPECTION_KEYS)
+    return estimate.harsh_grade_flags(materialize(table, "code-grades"))
 
 
 def code_cuisine_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -385,21 +404,18 @@ def cuisine_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Failing rows per rule; failing rows go to a quarantine folder, clean rows to a table."""
-    flagged = materialize(
-        quality.flag_rule_failures(flows.inspections(spark, data_dir), flows.violation_catalog(spark, data_dir)),
-        "validated",
-    )
+    flagged = quality.flag_rule_failures(flows.inspections(spark, data_dir), flows.violation_catalog(spark, data_dir))
     base = out_dir or new_output_dir(spark, "validation")
     flagged.where(F.size("failed_rules") > 0).write.parquet(f"{base}/quarantine")
     flagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.parquet(f"{base}/clean")
-    return quality.rule_failure_counts(flagged)
+    return quality.rule_failure_counts(spark.read.schema(flagged.schema).parquet(f"{base}/quarantine"))
 
 
 def late_record_quarantine(spark: SparkSession, data_dir: str, max_lag_days: int = 90,
                            out_dir: str | None = None) -> DataFrame:
     """Rows loaded more than ``max_lag_days`` after the inspection; they go to a
     quarantine table and the rest to the main table."""
-    tagged = materialize(prepare.late_records(flows.inspections(spark, data_dir), max_lag_days), "lag")
+    tagged = prepare.late_records(flows.inspections(spark, data_dir), max_lag_days)
     base = out_dir or new_output_dir(spark, "late-records")
     tagged.where("is_late").drop("is_late").write.parquet(f"{base}/quarantine")
     tagged.where(~F.col("is_late")).select(*INSPECTION_COLUMNS).write.parquet(f"{base}/main")
@@ -504,6 +520,12 @@ def _listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(ratings.listing_history(edges, history, listings), "listing-history")
 
 
+def listing_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per linked listing, its rating beside the visits, scores and grades of its establishments."""
+    insp, resp = flows.inspections(spark, data_dir), flows.responses(spark, data_dir)
+    return ratings.listing_visits(clusters.link_edges(insp, resp), insp, quality.listing_latest_by_id(resp))
+
+
 def rating_from_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted rating of every linked listing from its establishments' inspection
     history, with the held-out RMSE beside the RMSE of predicting the mean."""
