@@ -21,8 +21,8 @@ from inspectra.operators.linkage import link_key_pairs
 from inspectra.session import materialize
 
 
-def linked_businesses(inspections: DataFrame, responses: DataFrame, fields: list[str]) -> DataFrame:
-    """Distinct (camis, *fields) of every business that some row of the camis links to."""
+def establishment_links(inspections: DataFrame, responses: DataFrame, fields: list[str]) -> DataFrame:
+    """Each camis with the businesses it links to: both names and phones, and the business's ``fields``."""
     ins = inspections.select(
         "camis", C.title_case("dba").alias("name"),
         C.build_address("building", "street").alias("address"), "phone",
@@ -40,7 +40,7 @@ def linked_businesses(inspections: DataFrame, responses: DataFrame, fields: list
         p,
         (F.col("a.address") == F.col("p.address")) & F.col("a.name").eqNullSafe(F.col("p.name"))
         & F.col("a.phone").eqNullSafe(F.col("p.phone")),
-    ).select("a.camis", "p.address", "p.listing_name", "p.display_phone")
+    ).select("a.camis", "a.name", "a.phone", "p.address", "p.listing_name", "p.display_phone")
     w = with_camis.alias("w")
     l_ = lst.alias("l")
     return w.join(
@@ -48,7 +48,12 @@ def linked_businesses(inspections: DataFrame, responses: DataFrame, fields: list
         (F.col("w.address") == F.col("l.address1"))
         & F.col("w.listing_name").eqNullSafe(F.col("l.listing_name"))
         & F.col("w.display_phone").eqNullSafe(F.col("l.display_phone")),
-    ).select("w.camis", *[f"l.{f}" for f in fields]).distinct()
+    ).select("w.camis", "w.name", "w.phone", "w.listing_name", "w.display_phone", *[f"l.{f}" for f in fields])
+
+
+def linked_businesses(inspections: DataFrame, responses: DataFrame, fields: list[str]) -> DataFrame:
+    """Distinct (camis, *fields) of every business that some row of the camis links to."""
+    return establishment_links(inspections, responses, fields).select("camis", *fields).distinct()
 
 
 def link_edges(inspections: DataFrame, responses: DataFrame) -> DataFrame:
@@ -56,6 +61,23 @@ def link_edges(inspections: DataFrame, responses: DataFrame) -> DataFrame:
     return linked_businesses(inspections, responses, ["id"]).where(F.col("id").isNotNull())
 
 
+def best_listings(inspections: DataFrame, responses: DataFrame, listings: DataFrame) -> DataFrame:
+    """For each linked camis, the listing that fits best: by phone and name, by phone, by name, then by neither.
+
+    Equal fits go to the most reviewed listing, then to the smallest id.
+    ``listings`` has one current record per id.
+    """
+    digits = C.phone_digits("phone")
+    fits = establishment_links(inspections, responses, ["id"]).where(F.col("id").isNotNull()).groupBy("camis", "id").agg(
+        F.bool_or((digits != "") & (digits == C.phone_digits("display_phone"))).alias("phone_match"),
+        F.bool_or(C.same_name("name", "listing_name")).alias("name_match"))
+    reviews = F.coalesce("review_count", F.lit(-1))
+    order = F.struct((~F.col("phone_match")).alias("p"), (~F.col("name_match")).alias("n"), (-reviews).alias("r"), "id")
+    return fits.join(listings.select("id", "review_count"), "id").groupBy("camis").agg(
+        F.min(order).alias("best"), F.count(F.lit(1)).alias("n_candidates")).select(
+        "camis", "best.id", (~F.col("best.p")).alias("phone_match"), (~F.col("best.n")).alias("name_match"), "n_candidates")
+
+
 def unlinked_establishments(inspections: DataFrame, responses: DataFrame) -> DataFrame:
     """Every camis that no business matches, its rows, and how far the match got."""
     listed = listing_occurrences(responses, ["address1"]).where(F.col("address1").isNotNull()).distinct()

@@ -12,7 +12,7 @@ key, so a restaurant with a huge code list costs one row per distinct code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
@@ -61,14 +61,6 @@ def estimate_from_code_counts(code_counts: DataFrame, joint_counts: DataFrame,
     )
 
 
-def code_counts_from_arrays(restaurants: DataFrame, key: str = "phone",
-                            codes: str = "violation_codes") -> DataFrame:
-    """(key, violation_code, n) from a table holding a code array per restaurant."""
-    return restaurants.select(key, F.explode(codes).alias("violation_code")).groupBy(
-        key, "violation_code"
-    ).agg(F.count(F.lit(1)).alias("n"))
-
-
 def scorable_restaurants(restaurants: DataFrame) -> DataFrame:
     """Restaurants whose packed code list is not ''.
 
@@ -79,16 +71,11 @@ def scorable_restaurants(restaurants: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_grade_estimates(restaurants: DataFrame, joint_counts: DataFrame,
-                               code_counts: DataFrame | None = None) -> DataFrame:
+def restaurant_grade_estimates(scorable: DataFrame, joint_counts: DataFrame, code_counts: DataFrame) -> DataFrame:
     """Estimate and recorded grade for every scorable restaurant.
 
-    ``code_counts`` may be given in compact (phone, violation_code, n) form
-    (from the linked rows) to avoid exploding the code arrays.
+    ``scorable`` has (phone, name, grade), ``code_counts`` (phone, violation_code, n).
     """
-    scorable = scorable_restaurants(restaurants)
-    if code_counts is None:
-        code_counts = code_counts_from_arrays(scorable)
     est = estimate_from_code_counts(code_counts, joint_counts, ["phone"])
     r = scorable.select("phone", "name", "grade")
     joined = r.join(est, "phone", "left")
@@ -116,11 +103,20 @@ def estimate_error(estimates: DataFrame) -> DataFrame:
     )
 
 
-def code_weight_lookup(restaurants: DataFrame, joint_counts: DataFrame) -> DataFrame:
-    """Weights of every code of every restaurant, by 0-based place in its sorted list."""
-    exploded = restaurants.select("phone", F.posexplode("violation_codes").alias("position", "violation_code"))
+def code_weight_lookup(code_counts: DataFrame, joint_counts: DataFrame, chunk: int = 10_000) -> DataFrame:
+    """Weights of every code of every restaurant, by 0-based place in its sorted list.
+
+    ``code_counts`` has (phone, violation_code, n).  A running sum over a
+    restaurant's distinct codes gives the places of each; they are written out
+    in chunks, so a long list is never held as one array.
+    """
+    before = Window.partitionBy("phone").orderBy("violation_code").rowsBetween(Window.unboundedPreceding, -1)
+    first = code_counts.withColumn("_first", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    end = F.col("_first") + F.col("n") - 1
+    chunks = first.withColumn("_at", F.explode(F.sequence("_first", end, F.lit(chunk).cast("long"))))
+    places = chunks.withColumn("position", F.explode(F.sequence("_at", F.least(end, F.col("_at") + chunk - 1))))
     w = _weights_for_join(joint_counts)
-    joined = exploded.join(w, exploded["violation_code"] == w["_wcode"], "left").crossJoin(
+    joined = places.join(w, places["violation_code"] == w["_wcode"], "left").crossJoin(
         F.broadcast(_total(joint_counts))
     )
     n = F.col("_n_total").cast("double")

@@ -33,9 +33,9 @@ def grade_label(grade: str = "grade"):
     return C.grade_ordinal(grade).cast("double").alias("label")
 
 
-def features_full(rows: DataFrame, features=FULL_FEATURES) -> DataFrame:
-    """Label and raw features as doubles; a null raw feature counts as 0."""
-    return rows.select(grade_label(), *[_raw_feature(f) for f in features])
+def features_full(rows: DataFrame, features=FULL_FEATURES, keep=()) -> DataFrame:
+    """Label and raw features as doubles, after the columns to ``keep``; a null raw feature counts as 0."""
+    return rows.select(*keep, grade_label(), *[_raw_feature(f) for f in features])
 
 
 def feature_ranges_wide(df: DataFrame, columns) -> DataFrame:

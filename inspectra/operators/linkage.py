@@ -255,6 +255,18 @@ def restaurant_code_counts(linked: DataFrame, key: str = "phone") -> DataFrame:
     ).groupBy(key, "violation_code").agg(F.count(F.lit(1)).alias("n"))
 
 
+def scorable_restaurant_grades(linked: DataFrame, key: str = "phone") -> DataFrame:
+    """(key, name, grade) of the latest row of each restaurant whose packed code list isn't empty.
+
+    That is so with any non-empty code, and with two or more blank ones, so no
+    list is built.
+    """
+    latest = F.struct(C.parse_date("inspection_date").alias("day"), "grade", "score", "name")
+    return linked.groupBy(F.coalesce(key, F.lit("")).alias(key)).agg(
+        F.max(latest).alias("latest"), F.count(F.lit(1)).alias("n"), F.count_if(F.col("violation_code") != "").alias("n_codes")
+    ).where((F.col("n") > 1) | (F.col("n_codes") > 0)).select(key, "latest.name", "latest.grade")
+
+
 def establishment_rollup(inspections: DataFrame) -> DataFrame:
     """One row per camis: greatest dba, every code (null as '', repeats kept,
     sorted), row count, and date, score and grade of the greatest row by

@@ -45,6 +45,13 @@ def graded_rows(linked: DataFrame) -> DataFrame:
     return prepare.exclude_inspection_types(graded)
 
 
+def ungraded_rows(linked: DataFrame) -> DataFrame:
+    """Linked rows of real inspections that have no grade even after recovery, without excluded types."""
+    recovered = prepare.recover_grades(linked, ["name", "address", "inspection_date"])
+    return prepare.exclude_inspection_types(recovered.where(
+        F.col("grade").isNull() & ~F.col("inspection_date").eqNullSafe("01/01/1900")))
+
+
 def balanced_rows(linked: DataFrame) -> DataFrame:
     """The balanced sample of the graded rows.
 

@@ -96,6 +96,12 @@ def code_category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.code_category_profile(insp, clusters.linked_businesses(insp, flows.responses(spark, data_dir), ["food"]))
 
 
+def establishment_listing_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one listing that fits each linked establishment best, and how many it was chosen from."""
+    resp = flows.responses(spark, data_dir)
+    return clusters.best_listings(flows.inspections(spark, data_dir), resp, quality.listing_latest_by_id(resp))
+
+
 def unlinked_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Establishments that no listing matches, with the reason and their inspection rows."""
     return clusters.unlinked_establishments(flows.inspections(spark, data_dir), flows.responses(spark, data_dir))
@@ -124,18 +130,16 @@ def violation_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.code_profile(valid).orderBy("violation_code")
 
 
-def _restaurants_and_weights(spark: SparkSession, data_dir: str):
+def _codes_and_weights(spark: SparkSession, data_dir: str):
     linked = flows.linked_once(spark, data_dir)
     joint = materialize(flows.balanced_joint_counts(linked), "code-weights")
-    rollup = linkage.restaurant_rollup(linked)
-    code_counts = linkage.restaurant_code_counts(linked)
-    return rollup, joint, code_counts
+    return linked, joint, linkage.restaurant_code_counts(linked)
 
 
 def restaurant_grade_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's grade estimated from joint code weights of the balanced sample, beside its recorded grade."""
-    rollup, joint, code_counts = _restaurants_and_weights(spark, data_dir)
-    return estimate.restaurant_grade_estimates(rollup, joint, code_counts)
+    linked, joint, code_counts = _codes_and_weights(spark, data_dir)
+    return estimate.restaurant_grade_estimates(linkage.scorable_restaurant_grades(linked), joint, code_counts)
 
 
 def grade_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +149,8 @@ def grade_estimate_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_weight_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The joint A, B and C weights of every code of every restaurant, by its place in the sorted code list."""
-    rollup, joint, _ = _restaurants_and_weights(spark, data_dir)
-    return estimate.code_weight_lookup(rollup, joint)
+    _, joint, code_counts = _codes_and_weights(spark, data_dir)
+    return estimate.code_weight_lookup(code_counts, joint)
 
 
 def scorable_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,6 +232,19 @@ def predict_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trained(spark, data_dir, "forest").predictions
 
 
+def ungraded_inspection_grades(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A suggested grade for every linked inspection without one, by the grade forest, saved to ``out_dir`` and loaded again."""
+    linked, folder = flows.linked_once(spark, data_dir), out_dir or new_output_dir(spark, "grade-model")
+    raw = materialize(features.features_full(flows.balanced_rows(linked)), "raw-features")
+    ranges = features.feature_ranges_wide(raw, features.FULL_FEATURES)
+    path = new_output_dir(spark, "forest-libsvm")
+    sinks.write_libsvm(features.minmax_apply(raw, ranges, features.FULL_FEATURES), path, "label", list(features.FULL_FEATURES))
+    trained = models.train_grade_model(readers.read_libsvm(spark, path, len(features.FULL_FEATURES)))
+    models.save_grade_model(trained.model, ranges, folder)
+    keys = ["name", "address", "inspection_date"]
+    return models.suggest_grades(features.features_full(flows.ungraded_rows(linked), keep=keys), folder, keys)
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's held-out row count, correct predictions, accuracy and error."""
     return models.holdout_accuracy(predict_grades(spark, data_dir))

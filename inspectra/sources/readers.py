@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,6 +107,40 @@ def parse_failures(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.when(F.col(CORRUPT_COLUMN).isNotNull(), every)).alias("n_failed"))
 
 
+# What a text must look like, and parse as, to fit a type; the first type that every value of a column fits is its own.
+_DATE, _TIME, _ZONE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?", r" ?(Z|UTC|[+-][0-9]{2}:?[0-9]{2})"
+CSV_TYPES = {
+    "int": r"[+-]?[0-9]+",
+    "bigint": r"[+-]?[0-9]+",
+    "double": r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?",
+    "date": _DATE,
+    "timestamp": f"{_DATE}[T ]{_TIME}({_ZONE})?",
+    "boolean": r"(?i:true|false)",
+}
+
+
+def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
+    """(position, column_name, data_type) of every column of a headered CSV, judged by all its values.
+
+    Empty values fit every type; a column without others is text.
+    """
+    rows = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
+    names = [normalize_header(c).lower() for c in rows.columns]
+    rows = rows.toDF(*[f"c{i}" for i in range(len(names))])
+
+    def misfits(i: int, kind: str, pattern: str) -> Column:
+        value = F.col(f"c{i}")
+        fits = value.rlike(f"^({pattern})\\z") & value.try_cast(kind).isNotNull()
+        return F.count_if((value != "") & ~fits).alias(f"{kind}{i}")
+
+    found = rows.agg(*[F.count_if(F.col(f"c{i}") != "").alias(f"n{i}") for i in range(len(names))],
+                     *[misfits(i, *kind) for i in range(len(names)) for kind in CSV_TYPES.items()])
+    kind_of = lambda i: F.when(F.col(f"n{i}") == 0, "string").otherwise(F.coalesce(
+        *[F.when(F.col(f"{kind}{i}") == 0, kind) for kind in CSV_TYPES], F.lit("string")))
+    return found.select(F.inline(F.array(*[F.struct(
+        F.lit(i).alias("position"), F.lit(name).alias("column_name"), kind_of(i).alias("data_type")) for i, name in enumerate(names)])))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A headered CSV folder written by this package, with a given schema."""
     return spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").schema(schema).csv(path)

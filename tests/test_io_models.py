@@ -4,6 +4,7 @@ import math
 import tempfile
 from collections import Counter
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -93,13 +94,14 @@ def test_vector_index_categories(spark):
     assert got2["a"].is_categorical is False and got2["a"].categories is None
 
 
-def test_forest_beats_chance_on_separable_rows(spark):
+@pytest.mark.parametrize("kind", ["forest", "tree"])
+def test_grade_models_beat_chance_on_separable_rows(spark, kind):
     rows = []
     for i in range(600):
         label = float(i % 3 + 1)
         rows.append((label, Vectors.dense([label / 3 + (i % 7) * 0.01, (i % 5) / 5.0, 0.5])))
     data = spark.createDataFrame(rows, ["label", "features"])
-    trained = models.train_grade_model(data, "forest")
+    trained = models.train_grade_model(data, kind)
     acc = models.holdout_accuracy(trained.predictions).first()
     assert acc.accuracy > 0.9 and abs(acc.accuracy + acc.error - 1) < 1e-12
     assert abs(sum(trained.importances) - 1) < 1e-6
@@ -107,6 +109,30 @@ def test_forest_beats_chance_on_separable_rows(spark):
     assert conf.agg(F.sum("n_rows")).first()[0] == acc.n_test
 
 
+def test_suggested_grades_cover_every_ungraded_inspection(spark, odd_dir):
+    keys = ["name", "address", "inspection_date"]
+    out = jobs.ungraded_inspection_grades(spark, odd_dir).collect()
+    linked = jobs.flows.linked_rows(spark, odd_dir)
+    expected = jobs.flows.ungraded_rows(linked).groupBy(*keys).count().collect()
+    assert Counter(tuple(r)[:4] for r in out) == Counter(map(tuple, expected)) and len(out) > 0
+    assert {r.predicted_grade for r in out} <= {"A", "B", "C"}
+    graded = {tuple(r) for r in jobs.flows.graded_rows(linked).select(*keys).distinct().collect()}
+    assert not graded & {tuple(r)[:3] for r in out}
+
+
+def test_csv_types_follow_every_value(spark):
+    columns = {
+        "A INT": ["007", "-5", None], "WIDE": ["1", "3000000000", ""], "REAL": ["1", ".5", "2e3"], "DAY": ["2024-02-29", None, "2023-01-01"],
+        "NO DAY": ["2023-02-29", None, "2023-01-01"], "AT": ["2024-01-02 03:04", "2024-01-02T03:04:05.123456Z", None],
+        "FLAG": ["TRUE", "false", None], "PADDED": [" 1", "2", "3"], "LINE": ["1\n", "2", "3"], "NONE": [None, "", None],
+        "HUGE": ["1", "99999999999999999999", "2"]}
+    out = tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/o"
+    sinks.write_csv(spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{c}` string" for c in columns)), out)
+    got = [tuple(r) for r in readers.infer_csv_schema(spark, out).orderBy("position").collect()]
+    kinds = ["int", "bigint", "double", "date", "string", "timestamp", "boolean", "string", "string", "string", "double"]
+    assert got == [(i, c.lower().replace(" ", "_"), k) for i, (c, k) in enumerate(zip(columns, kinds))]
+
+
 def test_random_forest_job_on_tables(spark, sf_small):
     out = jobs.random_forest_grades(spark, sf_small).collect()
     assert [r.feature for r in out] == list(features.FULL_FEATURES)

@@ -97,15 +97,18 @@ def test_estimates_from_code_weights(spark):
     valid = spark.createDataFrame(valid_rows(), "violation_code string, score int, grade string")
     joint = profiles.code_grade_joint_counts(valid)
     # p1 sums to A 32, B 13, C 14 and p2 to A 13, B 32, C 46; unknown and empty codes weigh nothing.
-    restaurants = spark.createDataFrame(
-        [("p1", "n1", "A", ["11A", "13C"]), ("p2", "n2", "B", ["13C", "13C", "13C", "13C", "12B"]),
-         ("p3", "n3", "A", ["99Z"]), ("p4", "n4", None, [""]), ("p5", "n5", "A", ["", ""])],
-        "phone string, name string, grade string, violation_codes array<string>",
-    )
-    estimates = estimate.restaurant_grade_estimates(restaurants, joint)
+    restaurants = [("p1", "n1", "A", ["11A", "13C"]), ("p2", "n2", "B", ["13C", "13C", "13C", "13C", "12B"]),
+                   ("p3", "n3", "A", ["99Z"]), ("p4", "n4", None, [""]), ("p5", "n5", "A", ["", None])]
+    linked = spark.createDataFrame(
+        [(phone, name, grade, code, "01/02/2017", 7) for phone, name, grade, codes in restaurants for code in codes],
+        "phone string, name string, grade string, violation_code string, inspection_date string, score int")
+    counts = linkage.restaurant_code_counts(linked)
+    estimates = estimate.restaurant_grade_estimates(linkage.scorable_restaurant_grades(linked), joint, counts)
     assert {r.phone: r.estimated_grade for r in estimates.collect()} == {"p1": "A", "p2": "C", "p3": "A", "p5": "A"}
     err = estimate.estimate_error(estimates).first()
     assert (err.scored, err.wrong) == (4, 1) and err.error_rate == 0.25
+    places = estimate.code_weight_lookup(counts, joint, chunk=2).where("phone = 'p2'").orderBy("position").collect()
+    assert [(r.position, r.violation_code) for r in places] == [(0, "12B"), (1, "13C"), (2, "13C"), (3, "13C"), (4, "13C")]
 
 
 def test_minmax_constant_column_unchanged(spark):
