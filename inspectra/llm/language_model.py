@@ -10,9 +10,10 @@ Beside that, every document gets an exact unigram score.  Counts of the
 commonest words, a table of bounded size, are broadcast; the remaining words of
 each document meet their counts in a join.
 
-Words are keyed by 64-bit hashes.  The filter takes ``bits_per_entry`` for each
-entry up to ``filter_megabytes`` in all; beyond that, workers' memory stays
-bounded and false counts grow more frequent, so give large corpora more.
+Words are keyed by 64-bit hashes.  The filter takes ``bits_per_entry`` for every
+entry, so false counts are as rare in a large corpus as in a small one.  It is
+stored by hash ranges of at most ``filter_megabytes``; a worker holds one range at
+a time and looks up a portion of its documents in each in turn.
 
 Null texts count as empty: the end token alone.  Repeated rows are scored alike.
 Without training documents every count is zero and the filter is empty.
@@ -22,22 +23,26 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inspectra.llm.texts import arrow_schema, record_batch, texts_of
-from inspectra.session import materialize
+from inspectra.session import materialize, new_output_dir
 
 END = xxhash.xxh64_intdigest(b"\n")  # no word holds white space
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 PROBES, LEVEL_BASE, MAX_LEVELS = 3, 1.5, 64
 CHUNK_TOKENS = 1 << 20
+#: Groups of documents that share one reading of the filter's ranges, if there are several.
+PORTION = 16
 
 
 class Hashes(dict):
@@ -111,10 +116,10 @@ def positions(keys: np.ndarray, level: np.ndarray | int, probe: int, bits: np.nd
     return mixed(keys + seed * np.uint64(0xD6E8FEB86659FD93)) % np.asarray(bits, np.uint64)
 
 
-def filter_segment(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int, max_bytes: int) -> bytes:
+def filter_segment(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> bytes:
     """The bits of one bucket's n-grams, each entered at every level up to its own."""
     levels = 1 + np.floor(np.log(counts) / math.log(LEVEL_BASE) + 1e-9).astype(int)
-    size = max(8, min(max_bytes, int(levels.sum()) * bits_per_entry // 8 + 1))
+    size = max(8, int(levels.sum()) * bits_per_entry // 8 + 1)
     bits = np.zeros(8 * size, bool)
     for level in range(int(levels.max(initial=0))):
         those = keys[levels > level]
@@ -126,20 +131,15 @@ def filter_segment(keys: np.ndarray, counts: np.ndarray, bits_per_entry: int, ma
 class CountFilter:
     """Quantised counts by repeated membership probes; segments split the keys by their high bits."""
 
-    def __init__(self, sizes: dict[int, int], segments: Iterable[tuple[int, bytes]], buckets: int):
-        """``sizes`` and ``segments`` give the bytes of each bucket that has any; segments may come one at a time."""
-        self.buckets = buckets
-        own = np.array([sizes.get(b, 1) for b in range(buckets)], np.uint64)
-        self.bits, self.starts = own * np.uint64(8), (np.cumsum(own, dtype=np.uint64) - own) * np.uint64(8)
-        self.data = np.zeros(int(own.sum()), np.uint8)
-        for bucket, bits in segments:
-            at = int(self.starts[bucket]) // 8
-            self.data[at : at + len(bits)] = np.frombuffer(bits, np.uint8)
+    def __init__(self, places: dict[int, tuple[int, int]], data: np.ndarray, buckets: int):
+        """``places`` gives where in ``data`` a bucket's segment starts, and its bytes; n-grams of other buckets count zero."""
+        own = np.array([places.get(b, (0, 0)) for b in range(buckets)], np.uint64) * np.uint64(8)
+        self.starts, self.bits, self.data = own[:, 0], own[:, 1], data
         self.edges = np.array([(b << 64) // buckets for b in range(1, buckets)], np.uint64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        out, alive = np.zeros(len(keys)), np.arange(len(keys))
         segment = np.searchsorted(self.edges, keys, side="right")
+        out, alive = np.zeros(len(keys)), np.flatnonzero(self.bits[segment])
         for level in range(MAX_LEVELS):
             for probe in range(PROBES):
                 s = segment[alive]
@@ -151,6 +151,78 @@ class CountFilter:
         return out
 
 
+def hash_ranges(sizes: list[int], most: int) -> list[range]:
+    """Runs of buckets that have at most ``most`` bytes together, or are one bucket."""
+    runs, first, held = [], 0, 0
+    for bucket, size in enumerate(sizes):
+        if bucket > first and held + size > most:
+            runs.append(range(first, bucket))
+            first, held = bucket, 0
+        held += size
+    return [*runs, range(first, len(sizes))]
+
+
+class StoredFilters:
+    """The filters of words and of word pairs, in a file for each hash range; one file at a time is in memory."""
+
+    def __init__(self, folder: str, places: list[tuple[dict, dict]], buckets: int):
+        self.folder, self.places, self.buckets = folder, places, buckets
+        self.held: tuple[int | None, list[CountFilter]] = None, []
+
+    def _range(self, n: int) -> list[CountFilter]:
+        if self.held[0] != n:
+            self.held = None, []  # frees the last range before the next is read
+            store, root = fs.FileSystem.from_uri(self.folder)
+            with store.open_input_file(f"{root}/{n:06d}") as file:
+                data = np.frombuffer(file.read_buffer(), np.uint8)
+            self.held = n, [CountFilter(p, data, self.buckets) for p in self.places[n]]
+        return self.held[1]
+
+    def counts(self, asked: list[tuple[np.ndarray, np.ndarray]]) -> list[list[np.ndarray]]:
+        """The counts of each group's (words, word pairs)."""
+        out = [[np.zeros(len(k)) for k in keys] for keys in asked]
+        for n in range(len(self.places)):
+            for keys, sums in zip(asked, out):
+                for held, k, found in zip(self._range(n), keys, sums):
+                    found += held.counts(k)
+        return out
+
+
+def store_filters(tables: DataFrame, buckets: int, most: int) -> StoredFilters:
+    """Writes the segments (kind, bucket, bits) to the shared folder, by hash ranges of at most ``most`` bytes."""
+    spark, sizes = tables.sparkSession, [0] * buckets
+    for bucket, size in tables.groupBy("bucket").agg(F.sum(F.length("bits"))).collect():
+        sizes[bucket] = size
+    folder, places = new_output_dir(spark, "ngram-filters"), []
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root, recursive=True)
+    for n, run in enumerate(hash_ranges(sizes, most)):
+        found, at = ({}, {}), 0
+        with store.open_output_stream(f"{root}/{n:06d}") as out:
+            for kind, bucket, bits in tables.where(F.col("bucket").between(run.start, run.stop - 1)).select(
+                    "kind", "bucket", "bits").toLocalIterator():
+                out.write(bytes(bits))
+                found[kind][bucket] = at, len(bits)
+                at += len(bits)
+        places.append(found)
+    return StoredFilters(folder, places, buckets)
+
+
+def word_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+    """Ids and word hashes of documents in groups, so that numpy works on many documents at once."""
+    hashes, ids, words, held = Hashes(), [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            ids.append(doc_id)
+            words.append(hashes.of(text.as_py()))
+            held += len(words[-1])
+            if held >= CHUNK_TOKENS // 8:
+                yield ids, words
+                ids, words, held = [], [], 0
+    if ids:
+        yield ids, words
+
+
 def _least_common(words: DataFrame, most: int) -> int:
     """The lowest count from which on there are at most ``most`` words."""
     # One row per distinct count: far fewer than words, and summed before they reach one task.
@@ -164,8 +236,6 @@ def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score), scores as log10 probabilities of the text."""
     spark = docs.sparkSession
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Word pairs are many more than words.
-    max_bytes = [filter_megabytes * 1_000_000 * share // (8 * buckets) for share in (1, 7)]
 
     def summed(table: pa.Table) -> pa.Table:
         kind, bucket = table["kind"][0].as_py(), table["bucket"][0].as_py()
@@ -177,7 +247,7 @@ def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int
         exact = kind == 0
         return pa.table({
             "kind": pa.array([kind], pa.int32()), "bucket": pa.array([bucket], pa.int32()),
-            "bits": [filter_segment(keys, counts, bits_per_entry, max_bytes[kind])],
+            "bits": [filter_segment(keys, counts, bits_per_entry)],
             "words": pa.array([keys.view(np.int64) if exact else []], pa.list_(pa.int64())),
             "counts": pa.array([counts if exact else []], pa.list_(pa.int64()))})
 
@@ -187,30 +257,23 @@ def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int
         F.col("w.words").alias("key"), F.col("w.counts").alias("count"))
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("count") >= _least_common(words, common_words)).toArrow().sort_by("key")
-    filters = []
-    for kind in (0, 1):
-        bits = tables.where(F.col("kind") == kind)
-        sizes = {r[0]: r[1] for r in bits.select("bucket", F.length("bits")).collect()}
-        filters.append(CountFilter(sizes, ((r[0], r[1]) for r in bits.select("bucket", "bits").toLocalIterator()), buckets))
-    model = spark.sparkContext.broadcast((common["key"].to_numpy(), common["count"].to_numpy(), *filters))
-    del filters, common
+    model = spark.sparkContext.broadcast((
+        common["key"].to_numpy(), common["count"].to_numpy(), store_filters(tables, buckets, filter_megabytes * 1_000_000)))
+    del common
     schema = ("row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
               "rare array<long>")
     arrow, spread = arrow_schema(schema), total + 0.1 * (distinct + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, singles, pairs = model.value
-        counts, hashes, row = np.append(counts, 0), Hashes(), TaskContext.get().partitionId() << 40
-        for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1)
-            at = 0
-            while at < len(ids):  # in chunks, so that numpy works on many documents at once
-                group, sizes = [], []
-                while at + len(group) < len(ids) and sum(sizes) < CHUNK_TOKENS // 8:
-                    group.append(hashes.of(texts[at + len(group)].as_py()))
-                    sizes.append(len(group[-1]))
-                tokens, doc = np.concatenate(group), np.repeat(np.arange(len(group)), sizes)
-                unique, back = np.unique(tokens, return_inverse=True)
+        keys, counts, filters = model.value
+        counts, row = np.append(counts, 0), TaskContext.get().partitionId() << 40
+        for portion in batched(word_groups(batches), 1 if len(filters.places) == 1 else PORTION):
+            uniques = [np.unique(np.concatenate(group), return_inverse=True) for _, group in portion]
+            found = filters.counts([(unique, np.concatenate([pair_keys(g) for g in group]))
+                                    for (_, group), (unique, _) in zip(portion, uniques)])
+            for (ids, group), (unique, back), (single, paired) in zip(portion, uniques, found):
+                sizes = [len(g) for g in group]
+                tokens, doc = unique[back], np.repeat(np.arange(len(group)), sizes)
                 signed = unique.view(np.int64)
                 place = np.searchsorted(keys, signed)
                 is_common = np.append(keys, 0)[place] == signed
@@ -218,20 +281,19 @@ def score_texts(docs: DataFrame, filter_megabytes: int = 96, bits_per_entry: int
                 exact = np.where(is_common, counts[np.minimum(place, len(keys))], 0)
                 base = np.where(is_common, np.log10((exact + 0.1) / spread), 0)
                 add = lambda x: np.bincount(doc, x, len(group))
-                single = singles.counts(unique)
-                after = np.concatenate([pair_keys(g) for g in group])
-                context = np.concatenate([np.concatenate([[singles_end], c[:-1]]) for singles_end, c in zip(
-                    np.repeat(singles.counts(np.array([END], np.uint64)), len(group)), np.split(single[back], np.cumsum(sizes)[:-1]))])
-                p = (pairs.counts(after) + smoothing * (single[back] + 0.1) / spread) / (context + smoothing)
+                own = single[back]
+                context = np.concatenate([[0], own[:-1]])
+                context[np.cumsum([0, *sizes[:-1]])] = single[np.searchsorted(unique, np.uint64(END))]  # a text follows an end token
+                p = (paired + smoothing * (own + 0.1) / spread) / (context + smoothing)
                 known, based, score = add(is_common[back]), add(base[back]), add(np.log10(np.minimum(p, 1)))
                 rare = [[] for _ in group]
                 lone = np.flatnonzero(~is_common[back])
                 for d, key in zip(doc[lone].tolist(), tokens[lone].view(np.int64).tolist()):
                     rare[d].append(key)
                 yield record_batch([
-                    (row + i, ids[at + i], held_out(ids[at + i]), sizes[i], int(known[i]), float(based[i]), float(score[i]), rare[i])
+                    (row + i, ids[i], held_out(ids[i]), sizes[i], int(known[i]), float(based[i]), float(score[i]), rare[i])
                     for i in range(len(group))], arrow)
-                row, at = row + len(group), at + len(group)
+                row += len(group)
 
     scored = materialize(_bytes(docs).mapInArrow(run, schema), "text-scores")
     rest = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left").groupBy("row").agg(
