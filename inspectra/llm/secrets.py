@@ -33,10 +33,11 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 MIN_VALUE = 6
 
-#: Runs that may hold an encoded key or token; PEM bodies run over several lines.
+#: Runs that may hold an encoded key or token; PEM bodies run over several lines, whose ends may be escaped as in JSON.
 TOKEN = re.compile(r"(?<![\w.-])(eyJ[\w-]{8,})\.([\w-]{2,})\.([\w-]{16,})(?![\w-])", re.A)
-PEM = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s]{40,})-----END [A-Z ]{0,20}PRIVATE KEY-----", re.A)
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{40,}={0,2}")
+PEM = re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]{40,})-----END [A-Z ]{0,20}PRIVATE KEY-----", re.A)
+ESCAPES = re.compile(r"\\+[nr]?|\s+")
+ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 
 SSH_MAGIC = b"openssh-key-v1\x00"
 
@@ -122,7 +123,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     if "eyJ" in text:
         found += [(m.start(), m.end(), "signed_token") for m in TOKEN.finditer(text) if is_token_header(m[1])]
     is_key = lambda run: any(is_der_key(data) or is_ssh_key(data) for data in decode(run))
-    blocks = [m.span() for m in PEM.finditer(text) if is_key("".join(m[1].split()))] if "PRIVATE KEY-----" in text else []
+    blocks = [m.span() for m in PEM.finditer(text) if is_key(ESCAPES.sub("", m[1]))] if "PRIVATE KEY-----" in text else []
     found += [(*span, "private_key") for span in blocks]
     for m in ENCODED.finditer(text):
         if is_key(m[0]) and not any(a <= m.start() < b for a, b in blocks):
