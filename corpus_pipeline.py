@@ -21,7 +21,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates; of rows that repeat it, one."""
+    """The document with the smallest doc_id of each group of near duplicates."""
     return simhash.without_near_duplicates(docs, shingle_words=3, max_bits=3)
 
 

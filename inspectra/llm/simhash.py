@@ -73,24 +73,37 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         "a", "b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id): documents linked through close fingerprints share the smallest doc_id."""
-    prints = materialize(map_texts(docs, lambda doc_id, text: [(doc_id, fingerprint(text, shingle_words))],
-                                   "doc_id long, fingerprint long", as_bytes=True), "fingerprints")
+def text_key(text: bytes) -> int:
+    """The same number as Spark's xxhash64 of the text."""
+    key = xxhash.xxh64_intdigest(text, 42)
+    return key - (key >> 63 << 64)
+
+
+def linked_rows(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, text_key, root, component_id) of every row; each group of near duplicates has its own root."""
+    prints = materialize(map_texts(docs, lambda doc_id, text: [(doc_id, fingerprint(text, shingle_words), text_key(text))],
+                                   "doc_id long, fingerprint long, text_key long", as_bytes=True), "fingerprints")
     groups = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprint-groups")
     roots = connected_components(close_pairs(groups.select("fingerprint"), max_bits))
     linked = groups.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return prints.join(linked.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(
-        "doc_id", "fingerprint", "component_id")
+    return prints.join(linked.join(smallest, "root").select("fingerprint", "root", "component_id"), "fingerprint").select(
+        "doc_id", "fingerprint", "text_key", "root", "component_id")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """(doc_id, fingerprint, component_id): documents linked through close fingerprints share the smallest doc_id."""
+    return linked_rows(docs, shingle_words, max_bits).select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """One document of each group, that with the smallest doc_id, with all its columns.
 
-    Of rows that repeat this doc_id one stays.  A group without any doc_id keeps one row.
+    If several of its texts have this doc_id, or none has any, the text's hash decides; of rows that repeat both, one stays.
     """
-    keep = near_duplicates(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(keep, docs["doc_id"].eqNullSafe(keep["_kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    first = linked_rows(docs, shingle_words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
+        F.min("doc_id").alias("_kept_id"), F.min("text_key").alias("_kept_key"))
+    keyed = docs.withColumn("_text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
+    same = keyed["doc_id"].eqNullSafe(first["_kept_id"]) & (keyed["_text_key"] == first["_kept_key"])
+    return keyed.join(first, same, "left_semi").dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
