@@ -1,10 +1,11 @@
 """License statements in texts, found by ordered signature rules.
 
 A rule is a regular expression over the text's lower-cased words, each between
-single spaces, with a keyword that must occur before the expression is tried, a
+single spaces, with keywords of which every match contains at least one, a
 priority and a confidence.  Rules are written as families (how a license names
-itself) and forms (how a text refers to a license); every family takes every
-form.  A detection is dropped if one of higher priority covers its whole
+itself, and its SPDX identifiers and short names) and forms (how a text refers to
+a license); every family takes every form.  Short names such as "MIT" mean other
+things too, so they count only in forms that speak of licensing.  A detection is dropped if one of higher priority covers its whole
 interval, so "licensed under the apache license 2 0" leaves no separate
 "apache license".
 
@@ -28,78 +29,82 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Phrases that are counted wherever their words stand in a row, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: label: (keyword, how the license is named), the more particular first.
+CC, CC_KEYS, CC_VERSION = r"(cc by|creative commons (by|attribution))", ("cc by", "creative commons"), r"( [1-4] [05])?( international)?"
+
+#: label: (keywords, how the license is named, its identifiers and short names), the more particular first.
 FAMILIES = {
-    "agpl-3.0": ("affero", r"(gnu )?affero general public licen[sc]e( version| v)?( 3| v3)( 0)?"),
-    "agpl": ("affero", r"(gnu )?affero general public licen[sc]e"),
-    "lgpl-2.1": ("lesser", r"(gnu )?lesser general public licen[sc]e( version| v)?( 2 1| v2 1)"),
-    "lgpl-3.0": ("lesser", r"(gnu )?lesser general public licen[sc]e( version| v)?( 3| v3)( 0)?"),
-    "lgpl": ("lesser", r"(gnu )?lesser general public licen[sc]e"),
-    "gpl-2.0": ("general public", r"(gnu )?general public licen[sc]e( version| v)?( 2| v2)( 0)?"),
-    "gpl-3.0": ("general public", r"(gnu )?general public licen[sc]e( version| v)?( 3| v3)( 0)?"),
-    "gpl": ("gpl", r"(gnu )?gpl( ?v?[23]( 0)?)?"),
-    "apache-2.0": ("apache", r"apache( software)? licen[sc]e( version| v)?( 2| v2)( 0)?"),
-    "apache-1.1": ("apache", r"apache( software)? licen[sc]e( version| v)?( 1| v1) 1"),
-    "apache": ("apache", r"apache( software)? licen[sc]e"),
-    "mit": ("mit", r"mit( x11)? licen[sc]e"),
-    "bsd-2-clause": ("bsd", r"(simplified bsd|bsd 2 clause|2 clause bsd|freebsd)( licen[sc]e)?"),
-    "bsd-3-clause": ("bsd", r"(new bsd|modified bsd|bsd 3 clause|3 clause bsd)( licen[sc]e)?"),
-    "bsd": ("bsd", r"bsd( style)? licen[sc]e"),
-    "mpl-2.0": ("mozilla", r"mozilla public licen[sc]e( version| v)?( 2| v2)( 0)?"),
-    "mpl": ("mozilla", r"mozilla public licen[sc]e"),
-    "epl": ("eclipse", r"eclipse public licen[sc]e( version| v)?( [12] 0)?"),
-    "cddl": ("common development", r"common development and distribution licen[sc]e"),
-    "isc": ("isc", r"isc licen[sc]e"),
-    "zlib": ("zlib", r"zlib( libpng)? licen[sc]e"),
-    "boost": ("boost", r"boost software licen[sc]e( version)?( 1 0)?"),
-    "artistic": ("artistic", r"artistic licen[sc]e( version)?( [12] 0)?"),
-    "python": ("python", r"python software foundation licen[sc]e"),
-    "unlicense": ("unlicen", r"unlicen[sc]e"),
-    "wtfpl": ("wtfpl", r"wtfpl"),
-    "cc0": ("cc0", r"cc0( 1 0)?( universal)?"),
-    "cc-by-nc-nd": ("nc nd", r"(cc|creative commons) by nc nd( [1-4] [05])?"),
-    "cc-by-nc-sa": ("nc sa", r"(cc|creative commons) by nc sa( [1-4] [05])?"),
-    "cc-by-nc": ("by nc", r"(cc|creative commons) by nc( [1-4] [05])?"),
-    "cc-by-nd": ("by nd", r"(cc|creative commons) by nd( [1-4] [05])?"),
-    "cc-by-sa": ("by sa", r"(cc|creative commons) by sa( [1-4] [05])?"),
-    "cc-by": ("by", r"(cc by|creative commons attribution)( [1-4] [05])?"),
-    "creative-commons": ("creative commons", r"creative commons( licen[sc]e)?"),
-    "ofl": ("font", r"(sil )?open font licen[sc]e( version)?( 1 1)?"),
-    "odbl": ("database", r"open (data commons )?database licen[sc]e"),
-    "gfdl": ("documentation", r"(gnu )?free documentation licen[sc]e"),
-    "public-domain": ("public domain", r"public domain"),
+    "agpl-3.0": (("affero", "agpl"), r"(gnu )?affero general public licen[sc]e( version| v)?( 3| v3)( 0)?", r"(gnu )?agpl( version)? ?v?3( 0)?"),
+    "agpl": (("affero", "agpl"), r"(gnu )?affero general public licen[sc]e", r"(gnu )?agpl"),
+    "lgpl-2.1": (("lesser", "lgpl"), r"(gnu )?lesser general public licen[sc]e( version| v)?( 2 1| v2 1)", r"(gnu )?lgpl( version)? ?v?2 1"),
+    "lgpl-3.0": (("lesser", "lgpl"), r"(gnu )?lesser general public licen[sc]e( version| v)?( 3| v3)( 0)?", r"(gnu )?lgpl( version)? ?v?3( 0)?"),
+    "lgpl": (("lesser", "lgpl"), r"(gnu )?lesser general public licen[sc]e", r"(gnu )?lgpl"),
+    "gpl-2.0": (("general public", "gpl"), r"(gnu )?general public licen[sc]e( version| v)?( 2| v2)( 0)?", r"(gnu )?gpl( version)? ?v?2( 0)?"),
+    "gpl-3.0": (("general public", "gpl"), r"(gnu )?general public licen[sc]e( version| v)?( 3| v3)( 0)?", r"(gnu )?gpl( version)? ?v?3( 0)?"),
+    "gpl": (("gpl",), r"(gnu )?gpl( ?v?[23]( 0)?)?", None),
+    "apache-2.0": (("apache",), r"apache( software)? licen[sc]e( version| v)?( 2| v2)( 0)?", r"apache( version)? ?v?2( 0)?"),
+    "apache-1.1": (("apache",), r"apache( software)? licen[sc]e( version| v)?( 1| v1) 1", r"apache( version)? ?v?1 1"),
+    "apache": (("apache",), r"apache( software)? licen[sc]e", r"apache"),
+    "mit": ((" mit ",), r"mit( x11)? licen[sc]e", r"mit( 0)?"),
+    "bsd-2-clause": (("bsd",), r"(simplified bsd|bsd 2 clause|2 clause bsd|freebsd)( licen[sc]e)?", None),
+    "bsd-3-clause": (("bsd",), r"(new bsd|modified bsd|bsd 3 clause|3 clause bsd)( licen[sc]e)?", None),
+    "bsd": (("bsd",), r"bsd( style)? licen[sc]e", r"(0)?bsd"),
+    "mpl-2.0": (("mozilla", " mpl"), r"mozilla public licen[sc]e( version| v)?( 2| v2)( 0)?", r"mpl( version)? ?v?2( 0)?"),
+    "mpl": (("mozilla", " mpl"), r"mozilla public licen[sc]e", r"mpl( 1 [01])?"),
+    "epl": (("eclipse", " epl"), r"eclipse public licen[sc]e( version| v)?( [12] 0)?", r"epl( ?v?[12]( 0)?)?"),
+    "cddl": (("common development", " cddl"), r"common development and distribution licen[sc]e", r"cddl( 1 [01])?"),
+    "isc": ((" isc ",), r"isc licen[sc]e", r"isc"),
+    "zlib": (("zlib",), r"zlib( libpng)? licen[sc]e", r"zlib"),
+    "boost": (("boost", " bsl "), r"boost software licen[sc]e( version)?( 1 0)?", r"(bsl 1 0|boost)"),
+    "artistic": (("artistic",), r"artistic licen[sc]e( version)?( [12] 0)?", r"artistic( [12] 0)?"),
+    "python": (("python software", " psf"), r"python software foundation licen[sc]e", r"psf( 2 0)?"),
+    "unlicense": (("unlicen",), r"unlicen[sc]e", None),
+    "wtfpl": (("wtfpl",), r"wtfpl", None),
+    "cc0": (("cc0",), r"cc0( 1 0)?( universal)?", None),
+    "cc-by-nc-nd": (CC_KEYS, f"{CC} (nc|non ?commercial) (nd|no ?deriv(ative)?s){CC_VERSION}", None),
+    "cc-by-nc-sa": (CC_KEYS, f"{CC} (nc|non ?commercial) (sa|share ?alike){CC_VERSION}", None),
+    "cc-by-nc": (CC_KEYS, f"{CC} (nc|non ?commercial){CC_VERSION}", None),
+    "cc-by-nd": (CC_KEYS, f"{CC} (nd|no ?deriv(ative)?s){CC_VERSION}", None),
+    "cc-by-sa": (CC_KEYS, f"{CC} (sa|share ?alike){CC_VERSION}", None),
+    "cc-by": (CC_KEYS, f"{CC}{CC_VERSION}", None),
+    "creative-commons": (("creative commons",), r"creative commons( licen[sc]e)?", None),
+    "ofl": (("font licen", " ofl"), r"(sil )?open font licen[sc]e( version)?( 1 1)?", r"(sil )?ofl( 1 [01])?"),
+    "odbl": (("database licen", " odbl"), r"open (data commons )?database licen[sc]e", r"odbl( 1 0)?"),
+    "gfdl": (("documentation licen", " gfdl"), r"(gnu )?free documentation licen[sc]e", r"(gnu )?gfdl( 1 [123])?"),
+    "public-domain": (("public domain",), r"public domain", None),
 }
 
-#: (what a text says around the name, confidence), the surest first; the name stands at {}.
+#: (what a text says around the name, confidence, which short names count), the surest first; the name stands at {}.
 FORMS = [
-    (r"spdx licen[sc]e identifier {}", 1.0),
-    (r"licen[sc]ed (to you )?under (the )?(terms of (the )?)?{}", 0.95),
-    (r"(released|distributed|published|available|provided) under (the )?(terms of (the )?)?{}", 0.9),
-    (r"under the (terms|conditions) of (the )?{}", 0.85),
-    (r"(subject to|governed by|covered by) (the )?(terms of (the )?)?{}", 0.8),
-    (r"licen[sc]e {}", 0.7),
-    (r"(a|the|this|see) {}", 0.55),
+    (r"spdx licen[sc]e identifier {}", 1.0, "all"),
+    # The further licenses of an expression such as "MIT OR Apache-2.0".
+    (r"(?<=spdx licen[sc]e identifier [a-z0-9 ]{{1,60}} (or|and) ){}", 1.0, "all"),
+    (r"licen[sc]ed (to you )?under (the )?(terms of (the )?)?{}", 0.95, "all"),
+    (r"(released|distributed|published|available|provided) under (the )?(terms of (the )?)?{}", 0.9, "all"),
+    (r"under the (terms|conditions) of (the )?{}", 0.85, "all"),
+    (r"(subject to|governed by|covered by) (the )?(terms of (the )?)?{}", 0.8, "versioned"),
+    (r"{} licen[sc]ed", 0.8, "all"),
+    (r"licen[sc]e {}", 0.7, "all"),
+    (r"under (the )?{}", 0.65, "versioned"),
+    (r"(a|the|this|see) {}", 0.55, "none"),
 ]
 
-#: Statements that name no license of a family: (label, keyword, expression, confidence).
+#: Statements that name no license of a family: (label, keywords, expression, confidence).
 STATEMENTS = [
-    ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
-    ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose", 1.0),
-    ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without modification", 1.0),
-    ("reserved", "reserved", r"all rights (are )?reserved", 0.8),
-    ("reserved", "reproduced", r"(may|must) not be (reproduced|copied|redistributed)", 0.7),
-    ("copyright", "copyright", r"copyright( c)?( by)? (19|20)[0-9][0-9]", 0.6),
-    ("proprietary", "proprietary", r"(confidential and proprietary|proprietary and confidential|proprietary licen[sc]e)", 0.8),
+    ("mit", ("permission is",), r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
+    ("isc", ("permission to",), r"permission to use copy modify and or distribute this software for any purpose", 1.0),
+    ("bsd", ("redistribution",), r"redistribution and use in source and binary forms with or without modification", 1.0),
+    ("python", ("identifier python",), r"spdx licen[sc]e identifier python 2 0", 1.0),
+    ("reserved", ("rights reserved", "rights are reserved"), r"all rights (are )?reserved", 0.8),
+    ("reserved", ("not be reproduced", "not be copied", "not be redistributed"),
+     r"(may|must) not be (reproduced|copied|redistributed)", 0.7),
+    ("copyright", ("copyright",), r"copyright( c)?( by)? (19|20)[0-9][0-9]", 0.6),
+    ("proprietary", ("proprietary",), r"(confidential and proprietary|proprietary and confidential|proprietary licen[sc]e)", 0.8),
 ]
 
-#: A text without any of these has no license statement.
-GATE = ["licen", "copyright", "reserved", "reproduced", "public domain", "creative commons", "cc by", "cc0", "gpl", "permission",
-        "redistribution", "proprietary", "wtfpl"]
-
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     expression: str
     priority: int
     confidence: float
@@ -107,11 +112,12 @@ class Rule(NamedTuple):
 
 def signature_rules() -> list[Rule]:
     """Every statement, then every form of every family, then each bare license name; the first is strongest."""
-    found = [(label, key, expression, sure) for label, key, expression, sure in STATEMENTS]
-    found += [(label, key, form.format(f"({name})"), sure)
-              for form, sure in FORMS for label, (key, name) in FAMILIES.items()]
-    found += [(label, key, name, 0.5) for label, (key, name) in FAMILIES.items() if " " in name and label != "public-domain"]
-    return [Rule(label, key, f" {expression}(?= )", i, sure) for i, (label, key, expression, sure) in enumerate(found)]
+    found = list(STATEMENTS)
+    counts = lambda label, which: which == "all" or which == "versioned" and label[-1].isdigit()
+    found += [(label, keys, form.format(f"({name}|{short})" if short and counts(label, which) else f"({name})"), sure)
+              for form, sure, which in FORMS for label, (keys, name, short) in FAMILIES.items()]
+    found += [(label, keys, name, 0.5) for label, (keys, name, _) in FAMILIES.items() if " " in name and label != "public-domain"]
+    return [Rule(label, keys, f" {expression}(?= )", i, sure) for i, (label, keys, expression, sure) in enumerate(found)]
 
 
 def _spans(words: Column, rule: Column) -> Column:
@@ -127,7 +133,7 @@ def _spans(words: Column, rule: Column) -> Column:
 
 def _rule_table(rules: list[Rule]) -> Column:
     return F.from_json(F.lit(json.dumps([r._asdict() for r in rules])),
-                       "array<struct<label string, keyword string, expression string, priority int, confidence double>>")
+                       "array<struct<label string, keywords array<string>, expression string, priority int, confidence double>>")
 
 
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, rules: list[Rule] | None = None) -> DataFrame:
@@ -144,8 +150,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, rules:
     d = d.select("doc_id", F.size("words").cast("long").alias("n_words"),
                  F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("words"))
     d = d.withColumn("low", F.lower("words"))
+    keywords = sorted({key for rule in rules for key in rule.keywords})
     gate = F.lit(False)
-    for key in [*GATE, *phrases]:
+    for key in [*keywords, *phrases]:
         gate = gate | F.contains("low", F.lit(key))
     # Lower-casing ASCII letters alone is slow, so only texts past the gate get it.
     d = d.select("doc_id", "n_words", F.when(gate, F.translate("words", UPPER, LOWER)).alias("words"))
@@ -158,7 +165,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, rules:
         lasts.append(F.when(has, F.col("n_words") - len(phrase.split()) - spaces(F.substring_index("words", f" {phrase} ", -1))))
         labels.append(F.when(has, F.lit(label)))
     one = lambda pick, columns: pick(*columns) if len(columns) > 1 else columns[0]
-    tried = F.filter(_rule_table(rules), lambda r: F.contains(F.col("words"), r["keyword"]))
+    present = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("words"), k))
+    # In an array of one, the keywords are looked up once and not for every rule.
+    tried = F.flatten(F.transform(F.array(present), lambda p: F.filter(_rule_table(rules), lambda r: F.arrays_overlap(r["keywords"], p))))
     d = d.select(
         "doc_id", "n_words", F.coalesce(sum(places, F.lit(0)), F.lit(0)).cast("long").alias("n_base"),
         one(F.least, firsts).cast("long").alias("first_word"), one(F.greatest, lasts).cast("long").alias("last_word"),
