@@ -26,13 +26,13 @@ from inspectra.session import materialize
 
 #: Where a text is cut: at line ends and after sentences.
 CUT = r"\n|(?<=[.!?]) "
-TABLES, CELLS = 3, 16  # a digest's cell in each table is given by four bits of its own
-PLACE_BITS = 4
+TABLES, CELLS = 3, 8  # a digest's cell in each table is given by three bits of its own
+PLACE_BITS = 3
 ROUNDS = 12
 #: Bits of a digest that deal it to parts start here, 4 for every time that peeling got stuck.
 PART_BITS = TABLES * PLACE_BITS
 #: Differing digests that a part's table gives back nearly always.
-ROOM = 24
+ROOM = 12
 
 
 def digests(text: Column) -> Column:
@@ -41,62 +41,72 @@ def digests(text: Column) -> Column:
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
-def _bits(digest: Column, first: Column | int, mask: Column | int) -> Column:
-    shift = F.lit(first) if isinstance(first, int) else first
-    return F.call_function("shiftrightunsigned", digest, shift).bitwiseAND(F.lit(mask) if isinstance(mask, int) else mask)
+def _places() -> Column:
+    """(mask, value) of each cell, through all tables: a digest belongs in it if its masked bits have the value."""
+    def table(first_bit: int) -> Column:
+        mask, step = (F.lit(n << first_bit).cast("long") for n in (CELLS - 1, 1))
+        return F.transform(F.sequence(F.lit(0).cast("long"), mask, step), lambda v: F.struct(mask.alias("mask"), v.alias("value")))
 
+    return F.concat(*[table(t * PLACE_BITS) for t in range(TABLES)])
 
-def _in_cell(digest: Column, cell: Column) -> Column:
-    """Whether the digest belongs in the cell; cells are numbered through all tables."""
-    table = F.shiftright(cell, PLACE_BITS)
-    return _bits(digest, table * PLACE_BITS, CELLS - 1) == cell.bitwiseAND(F.lit(CELLS - 1))
+
+def _in_place(digest: Column, place: Column) -> Column:
+    return digest.bitwiseAND(place["mask"]) == place["value"]
 
 
 def _xor(values: Column, of=lambda x: x) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(of(x)))
 
 
+def _cell(place: Column, n: Column, keys: Column, checks: Column) -> Column:
+    return F.struct(place["mask"].alias("mask"), place["value"].alias("value"), n.alias("n"), keys.alias("keys"), checks.alias("checks"))
+
+
 def sketch(digests: Column) -> Column:
-    """The cells (n, keys, checks) of an array of distinct digests."""
-    cells = F.sequence(F.lit(0), F.lit(TABLES * CELLS - 1))
-    held = F.transform(cells, lambda i: F.filter(digests, lambda d: _in_cell(d, i)))
-    return F.transform(held, lambda h: F.struct(
-        F.size(h).alias("n"), _xor(h).alias("keys"), _xor(h, lambda d: F.xxhash64(d)).alias("checks")))
+    """The cells of an array of distinct digests: their place, and how many digests they hold, with the XOR of these and of their hashes."""
+    held = F.transform(_places(), lambda p: F.struct(p.alias("place"), F.filter(digests, lambda d: _in_place(d, p)).alias("held")))
+    return F.transform(held, lambda h: _cell(h["place"], F.size(h["held"]), _xor(h["held"]), _xor(h["held"], lambda d: F.xxhash64(d))))
 
 
 def subtract(a: Column, b: Column) -> Column:
     """What is left of sketch ``a`` without that of ``b``: digests of ``a`` alone count 1, those of ``b`` alone -1."""
-    return F.zip_with(a, b, lambda x, y: F.struct(
-        (x["n"] - y["n"]).alias("n"), x["keys"].bitwiseXOR(y["keys"]).alias("keys"),
-        x["checks"].bitwiseXOR(y["checks"]).alias("checks")))
+    return F.zip_with(a, b, lambda x, y: _cell(
+        x, x["n"] - y["n"], x["keys"].bitwiseXOR(y["keys"]), x["checks"].bitwiseXOR(y["checks"])))
 
 
 def peel(cells: Column) -> Column:
     """(cells, found): the digests found in a difference, as (key, n), and the cells without them."""
-    single = lambda c: (F.abs(c["n"]) == 1) & (F.xxhash64(c["keys"]) == c["checks"])
+    single = lambda c: c["n"].isin(1, -1) & (F.xxhash64(c["keys"]) == c["checks"])
     freed = lambda cs: F.array_distinct(F.transform(F.filter(cs, single), lambda c: F.struct(c["keys"].alias("key"), c["n"].alias("n"))))
 
-    def without(cell: Column, i: Column, free: Column) -> Column:
-        held = F.array(F.filter(free, lambda f: _in_cell(f["key"], i)))
-        return F.element_at(F.transform(held, lambda h: F.struct(
-            (cell["n"] - F.aggregate(h, F.lit(0), lambda a, f: a + f["n"])).alias("n"),
-            cell["keys"].bitwiseXOR(_xor(h, lambda f: f["key"])).alias("keys"),
-            cell["checks"].bitwiseXOR(_xor(h, lambda f: F.xxhash64(f["key"]))).alias("checks"))), 1)
+    def without(cell: Column, held: Column) -> Column:
+        return F.when(F.size(held) == 0, cell).otherwise(_cell(
+            cell, cell["n"] - F.aggregate(held, F.lit(0), lambda a, f: a + f["n"]),
+            cell["keys"].bitwiseXOR(_xor(held, lambda f: f["key"])),
+            cell["checks"].bitwiseXOR(_xor(held, lambda f: F.xxhash64(f["key"])))))
+
+    def remove(cs: Column, free: Column) -> Column:
+        held = F.transform(cs, lambda c: F.filter(free, lambda f: _in_place(f["key"], c)))
+        return F.zip_with(cs, held, without)
 
     def one_round(state: Column) -> Column:
         # The one-element array hands the freed digests to the lambda, so they are found once.
         return F.element_at(F.transform(F.array(freed(state["cells"])), lambda free: F.when(F.size(free) == 0, state).otherwise(
-            F.struct(F.transform(state["cells"], lambda c, i: without(c, i, free)).alias("cells"),
-                     F.concat(state["found"], free).alias("found")))), 1)
+            F.struct(remove(state["cells"], free).alias("cells"), F.concat(state["found"], free).alias("found")))), 1)
 
     start = F.struct(cells.alias("cells"), F.array().cast("array<struct<key:bigint,n:int>>").alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, lambda state, _: one_round(state))
 
 
 def _dealt(a: Column, b: Column, parts: Column, first_bit: int) -> Column:
-    """The digests of both versions by part, as structs (a, b)."""
-    of = lambda x, q: F.filter(x, lambda d: _bits(d, first_bit, (parts - 1).cast("long")) == q)
-    return F.transform(F.sequence(F.lit(0), parts - 1), lambda q: F.struct(of(a, q).alias("a"), of(b, q).alias("b")))
+    """The digests of both versions by part, as structs (a, b); ``parts`` is a power of two."""
+    unit = F.lit(1 << first_bit).cast("long")
+
+    def dealt(mask: Column) -> Column:
+        of = lambda x, value: F.filter(x, lambda d: d.bitwiseAND(mask) == value)
+        return F.transform(F.sequence(F.lit(0).cast("long"), mask, unit), lambda v: F.struct(of(a, v).alias("a"), of(b, v).alias("b")))
+
+    return F.element_at(F.transform(F.array((parts - 1) * unit), dealt), 1)
 
 
 def _recovered(pairs: Column) -> Column:
@@ -120,7 +130,8 @@ def differences(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame
     tried = rows.withColumn("_row", F.monotonically_increasing_id())
     for name, (a, b) in pairs.items():
         size = F.size(a) + F.size(b)
-        parts = F.when(size <= ROOM, 1).when(size <= 4 * ROOM, 4).otherwise(16)
+        parts = F.element_at(F.array(*[F.lit(1 << i) for i in range(7)]), F.least(F.lit(7), F.greatest(
+            F.lit(1), 1 + F.ceil(F.log2(size / ROOM)).cast("int"))))
         tried = tried.withColumn(f"_{name}", _recovered(_dealt(F.col(a), F.col(b), parts, PART_BITS)))
     only = lambda found, sign: F.size(F.filter(found, lambda f: f["n"] == sign))
     counted = lambda results, sign: F.aggregate(results, F.lit(0), lambda t, r: t + F.coalesce(only(r["found"], sign), F.lit(0)))

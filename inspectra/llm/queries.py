@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inspectra.llm import (decontaminate, divergence, language_model, licenses, packing, records, secrets, simhash,
-                           suffixes, toxicity)
+from inspectra.llm import (decontaminate, divergence, language_model, licenses, packing, records, search, secrets,
+                           simhash, suffixes, toxicity)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return divergence.judge_quality(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=10)
