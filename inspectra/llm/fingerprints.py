@@ -1,6 +1,7 @@
 """Document fingerprints whose difference reveals which paragraphs changed.
 
-A text is the set of its paragraphs, cut after each sentence, as 64-bit digests.
+A text is the set of its paragraphs as 64-bit digests.  Paragraphs end with the
+line; long ones are cut after the sentence that takes them past 120 characters.
 Its fingerprint is an invertible Bloom lookup table: every digest is entered in
 one cell of each of three tables, and a cell keeps the count, the XOR of its
 digests and the XOR of their check hashes.  Subtracting the cells of another
@@ -9,7 +10,7 @@ taking this one out of its other cells frees more, until none is left (peeling).
 
 A table can only give back as many digests as it has room for.  Digests are
 therefore first dealt to parts, more of them for long texts, each with a table
-of its own.  Where peeling gets stuck, the part is dealt to 16 new ones, which is
+of its own.  Where peeling gets stuck, the part is dealt to 4 new ones, which is
 the same as a larger table, until all are recovered.
 
 Everything is built from SQL functions.  Null texts count as empty: all cells
@@ -24,12 +25,11 @@ from pyspark.sql import functions as F
 
 from inspectra.session import materialize
 
-#: Where a text is cut: at line ends and after sentences.
-CUT = r"\n|(?<=[.!?]) "
+PARAGRAPH = r"[^\n]{120}[^\n.!?]*[.!?]?|[^\n]+"
 TABLES, CELLS = 3, 8  # a digest's cell in each table is given by three bits of its own
 PLACE_BITS = 3
 ROUNDS = 12
-#: Bits of a digest that deal it to parts start here, 4 for every time that peeling got stuck.
+#: Bits of a digest that deal it to parts start here: up to 6 at first, then 2 for every time that peeling got stuck.
 PART_BITS = TABLES * PLACE_BITS
 #: Differing digests that a part's table gives back nearly always.
 ROOM = 12
@@ -37,7 +37,7 @@ ROOM = 12
 
 def digests(text: Column) -> Column:
     """The distinct digests of a text's paragraphs."""
-    parts = F.array_remove(F.split(F.coalesce(text, F.lit("")), CUT), "")
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PARAGRAPH), 0)
     return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
@@ -62,16 +62,19 @@ def _cell(place: Column, n: Column, keys: Column, checks: Column) -> Column:
     return F.struct(place["mask"].alias("mask"), place["value"].alias("value"), n.alias("n"), keys.alias("keys"), checks.alias("checks"))
 
 
-def sketch(digests: Column) -> Column:
-    """The cells of an array of distinct digests: their place, and how many digests they hold, with the XOR of these and of their hashes."""
-    held = F.transform(_places(), lambda p: F.struct(p.alias("place"), F.filter(digests, lambda d: _in_place(d, p)).alias("held")))
-    return F.transform(held, lambda h: _cell(h["place"], F.size(h["held"]), _xor(h["held"]), _xor(h["held"], lambda d: F.xxhash64(d))))
+def sketch(digests: Column, without: Column | None = None) -> Column:
+    """The cells of an array of distinct digests: their place, how many digests they hold, and the XOR of these and of their hashes.
 
-
-def subtract(a: Column, b: Column) -> Column:
-    """What is left of sketch ``a`` without that of ``b``: digests of ``a`` alone count 1, those of ``b`` alone -1."""
-    return F.zip_with(a, b, lambda x, y: _cell(
-        x, x["n"] - y["n"], x["keys"].bitwiseXOR(y["keys"]), x["checks"].bitwiseXOR(y["checks"])))
+    The digests of ``without``, another version's, are subtracted: those that
+    both have cancel, and those that only this one has count -1.
+    """
+    held_in = lambda p, ds: F.filter(ds, lambda d: _in_place(d, p))
+    if without is None:
+        held = F.transform(_places(), lambda p: F.struct(p.alias("p"), held_in(p, digests).alias("all")))
+        return F.transform(held, lambda h: _cell(h["p"], F.size(h["all"]), _xor(h["all"]), _xor(h["all"], lambda d: F.xxhash64(d))))
+    held = F.transform(_places(), lambda p: F.struct(p.alias("p"), held_in(p, digests).alias("a"), held_in(p, without).alias("b")))
+    both = F.transform(held, lambda h: F.struct(h["p"].alias("p"), (F.size(h["a"]) - F.size(h["b"])).alias("n"), F.concat(h["a"], h["b"]).alias("all")))
+    return F.transform(both, lambda h: _cell(h["p"], h["n"], _xor(h["all"]), _xor(h["all"], lambda d: F.xxhash64(d))))
 
 
 def peel(cells: Column) -> Column:
@@ -111,7 +114,7 @@ def _dealt(a: Column, b: Column, parts: Column, first_bit: int) -> Column:
 
 def _recovered(pairs: Column) -> Column:
     """Per part (found, a, b): the recovered digests; ``a`` and ``b`` are null unless peeling got stuck."""
-    peeled = F.transform(pairs, lambda p: F.struct(peel(subtract(sketch(p["a"]), sketch(p["b"]))).alias("r"), p.alias("p")))
+    peeled = F.transform(pairs, lambda p: F.struct(peel(sketch(p["a"], without=p["b"])).alias("r"), p.alias("p")))
 
     def result(x: Column) -> Column:
         done = ~F.exists(x["r"]["cells"], lambda c: (c["n"] != 0) | (c["keys"] != 0))
@@ -143,14 +146,14 @@ def differences(rows: DataFrame, pairs: dict[str, tuple[str, str]]) -> DataFrame
     written = materialize(tried.withColumn("_stuck", stuck).drop(*digest_columns, *[f"_{n}" for n in pairs]), "differences")
 
     again = written.select("_row", F.explode("_stuck").alias("s")).select("_row", "s.*")
-    more, first_bit = None, PART_BITS + 4
+    more, first_bit = None, PART_BITS + 6
     while not again.isEmpty():
-        split = again.withColumn("_part", F.explode(_dealt(F.col("a"), F.col("b"), F.lit(16), first_bit)))
+        split = again.withColumn("_part", F.explode(_dealt(F.col("a"), F.col("b"), F.lit(4), first_bit)))
         step = materialize(split.select("_row", "name", F.element_at(_recovered(F.array("_part")), 1).alias("r")).select(
             "_row", "name", only(F.col("r.found"), 1).alias("first"), only(F.col("r.found"), -1).alias("second"), "r.a", "r.b"), "retried")
         found = step.where("a IS NULL").select("_row", "name", "first", "second")
         more = found if more is None else more.unionByName(found)
-        again, first_bit = step.where("a IS NOT NULL").select("_row", "name", "a", "b"), first_bit + 4
+        again, first_bit = step.where("a IS NOT NULL").select("_row", "name", "a", "b"), first_bit + 2
     if more is not None:
         sums = [F.coalesce(F.sum(F.when(F.col("name") == name, F.col(side))), F.lit(0)).cast("int").alias(f"_{name}_{side}")
                 for name in pairs for side in ("first", "second")]
