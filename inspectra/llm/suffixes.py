@@ -96,7 +96,8 @@ def slice_blocks(data: np.ndarray, ends: np.ndarray, length: int) -> Blocks:
     inside = anchor >= 0
     first, last, anchor = first[inside], last[inside], anchor[inside]
     content = (sums[last + length] - sums[first]) * down[first] + (anchor - first).astype(np.uint64) * np.uint64(BASE)
-    return Blocks(first, last, anchor, grams[anchor], mixed(content))
+    # An anchor is the least hash around it: mixed again, keys fill the buckets evenly.
+    return Blocks(first, last, anchor, mixed(grams[anchor]), mixed(content))
 
 
 def find_blocks(data: np.ndarray, sizes: np.ndarray, length: int) -> Blocks:
