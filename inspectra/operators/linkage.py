@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
@@ -49,6 +49,30 @@ def trivial_name_length(ratio: float, min_matches: int = 0) -> int:
     return length
 
 
+def common_words(names: DataFrame, name: str = "name", one_in: int = 1000) -> DataFrame:
+    """One row with a map from each common word to the number of names that hold it.
+
+    Common words stand in at least one of ``one_in`` names each, so there are at
+    most ``one_in`` times as many as a name has words, however many names there are.
+    """
+    words = names.select(F.explode(F.array_distinct(C.name_tokens(name))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    common = words.join(F.broadcast(names.agg(F.count(F.lit(1)).alias("total"))), F.col("n") * one_in >= F.col("total"))
+    return common.agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("_common"))
+
+
+def rarest_words(tokens, common, ratio: float = 0.8, min_matches: int = 0) -> Column:
+    """The rarest words of a name, just so many that any longer name that matches it holds one of them.
+
+    Such a name shares at least ``needed`` of the words, so it misses at most
+    the others: of one word more than these, it has at least one.
+    """
+    size = F.size(tokens)
+    needed = F.greatest(F.floor(size * F.lit(ratio)).cast("int"), F.lit(min_matches))
+    count = lambda t: F.when(t == "", F.lit(2**62)).otherwise(F.coalesce(F.try_element_at(common, t), F.lit(0).cast("bigint")))
+    ranked = F.array_sort(F.transform(tokens, lambda t: F.struct(count(t).alias("n"), t.alias("t"))))
+    return F.array_distinct(F.transform(F.slice(ranked, F.lit(1), F.greatest(size - needed + 1, F.lit(0))), lambda x: x["t"]))
+
+
 def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy",
                    ratio: float = 0.8, min_matches: int = 0, require_phone: bool = False) -> DataFrame:
     """Matching key pairs at one address.
@@ -62,8 +86,11 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
     address (a single equi-join):
 
     - 'p:' + its phone digits, for phone matches;
-    - 't:' + each distinct non-empty name token, since a name match between
-      names long enough to need a shared token has one;
+    - name words.  The shorter of two matching names has most of its words in
+      common with the longer, so one of its few rarest words is in the longer.
+      Each side therefore looks its rarest words up among all words of the
+      other ('r:' + word for the left side's, 's:' + word for the right's).
+      Thousands of names that share 'Restaurant' or 'The' don't meet by it;
     - a name too short to need a shared token (one token, with the default
       ratio) matches every name at its address: it emits 'l' (or 'r' on the
       listing side) and every key of the other side emits 'l' (or 'r') too,
@@ -86,22 +113,24 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
     if mode not in ("exact", "fuzzy"):
         raise ValueError(f"unknown link mode {mode!r}")
     short = trivial_name_length(ratio, min_matches) if mode == "fuzzy" else -1
+    if mode == "fuzzy":
+        common = F.broadcast(common_words(ins_keys))
+        left, right = left.crossJoin(common), right.crossJoin(common)
 
-    def blocks(digits, tokens, own_tag, other_tag):
+    def blocks(digits, tokens, own_tag, other_tag, own_words, other_words):
         phone = F.array(F.concat(F.lit("p:"), digits))
         if mode == "exact":
             return phone
-        words = F.transform(F.array_distinct(F.filter(tokens, lambda t: t != "")),
-                            lambda t: F.concat(F.lit("t:"), t))
+        tagged = lambda tag, words: F.transform(F.filter(words, lambda t: t != ""), lambda t: F.concat(F.lit(tag), t))
         own = F.when(F.size(tokens) <= short, F.array(F.lit(own_tag))).otherwise(F.array().cast("array<string>"))
-        return F.concat(phone, words, own, F.array(F.lit(other_tag)))
+        return F.concat(phone, tagged(own_words, rarest_words(tokens, F.col("_common"), ratio, min_matches)),
+                        tagged(other_words, F.array_distinct(tokens)), own, F.array(F.lit(other_tag)))
 
-    lb = left.withColumn("_block", F.explode(blocks(F.col("_digits"), F.col("_tokens"), "l", "r")))
-    rb = right.withColumn("_lblock", F.explode(blocks(F.col("_ldigits"), F.col("_ltokens"), "r", "l")))
+    lb = left.withColumn("_block", F.explode(blocks(F.col("_digits"), F.col("_tokens"), "l", "r", "r:", "s:")))
+    rb = right.withColumn("_lblock", F.explode(blocks(F.col("_ldigits"), F.col("_ltokens"), "r", "l", "s:", "r:")))
     out_cols = ["address", "name", "phone", "listing_name", "display_phone"]
-    candidates = lb.join(
-        rb, (F.col("address") == F.col("address1")) & (F.col("_block") == F.col("_lblock"))
-    ).select(*out_cols, "_digits", "_ldigits", "_tokens", "_ltokens").dropDuplicates(out_cols)
+    met = lb.join(rb, (F.col("address") == F.col("address1")) & (F.col("_block") == F.col("_lblock")))
+    candidates = met.select(*out_cols, "_digits", "_ldigits", "_tokens", "_ltokens").dropDuplicates(out_cols)
     phone_match = F.col("_digits") == F.col("_ldigits")
     if require_phone:
         phone_match = phone_match & (F.col("_digits") != "")
