@@ -47,32 +47,29 @@ def rule_failure_counts(flagged: DataFrame) -> DataFrame:
     return agg.select(F.explode(F.array(*rows)).alias("x")).select("x.*")
 
 
-def listing_latest_by_id(responses: DataFrame) -> DataFrame:
-    """One current record per business id.
-
-    The current version comes from the response with the greatest fetched_at,
-    then request_id, then the earliest position in it.  Retried responses
-    share a request_id and are copies, so each (id, request_id) is reduced to
-    one version first; n_responses is then a plain count.  Both steps are
-    partial aggregations, so an id seen in millions of responses is reduced
-    map-side.
+def _current(responses: DataFrame, fields: list[str]) -> DataFrame:
+    """(id, v, n_responses): each business's version in the response fetched last.
+
+    That is the response with the greatest fetched_at, then request_id; within
+    it, the earliest position counts.  Retried responses share a request_id and
+    are copies, so each (id, request_id) is reduced to one version first;
+    n_responses is then a plain count.  Both steps are partial aggregations, so
+    an id seen in millions of responses is reduced map-side.
     """
-    fields = ["id", "listing_name", "display_phone", "address1", "price", "rating", "review_count",
-              "is_closed"]
-    occ = listing_fields(responses, fields, keep=("request_id", "fetched_at"), position="position")
-    occ = occ.where(F.col("id").isNotNull())
-    version = F.struct(
-        F.col("fetched_at"), F.col("request_id"), (-F.col("position")).alias("neg_position"),
-        F.col("listing_name").alias("name"), "display_phone", "address1", "price", "rating",
-        "review_count", "is_closed",
-    )
-    per_response = occ.select("id", "request_id", version.alias("v")).groupBy(
-        "id", "request_id"
-    ).agg(F.max("v").alias("v"))
-    per_id = per_response.groupBy("id").agg(
-        F.max("v").alias("v"), F.count(F.lit(1)).alias("n_responses")
-    )
-    return per_id.select(
-        "id", "v.name", "v.display_phone", "v.address1", "v.price", "v.rating", "v.review_count",
-        "v.is_closed", "v.fetched_at", F.col("n_responses").cast("bigint"),
-    )
+    occ = listing_fields(responses, ["id", *fields], keep=("request_id", "fetched_at"), position="position")
+    version = F.struct("fetched_at", "request_id", (-F.col("position")).alias("neg_position"), *fields)
+    per_response = occ.where(F.col("id").isNotNull()).select("id", "request_id", version.alias("v")).groupBy(
+        "id", "request_id").agg(F.max("v").alias("v"))
+    return per_response.groupBy("id").agg(F.max("v").alias("v"), F.count(F.lit(1)).cast("bigint").alias("n_responses"))
+
+
+def listing_latest_by_id(responses: DataFrame) -> DataFrame:
+    """One current record per business id."""
+    fields = ["listing_name", "display_phone", "address1", "price", "rating", "review_count", "is_closed"]
+    return _current(responses, fields).select(
+        "id", F.col("v.listing_name").alias("name"), *[f"v.{f}" for f in fields[1:]], "v.fetched_at", "n_responses")
+
+
+def listing_current(responses: DataFrame, fields: list[str]) -> DataFrame:
+    """The id and the given listing fields of each business's current record."""
+    return _current(responses, fields).select("id", *[f"v.{f}" for f in fields])

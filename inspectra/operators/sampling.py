@@ -143,8 +143,12 @@ def first_n(df: DataFrame, n: int, order) -> DataFrame:
 
 
 def file_row_hash(seed: int):
-    """A seeded hash of each row's place in the files it was read from, however they are split into tasks."""
-    return F.xxhash64(F.lit(str(seed)), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    """A seeded hash of each row's place in the files it was read from, however they are split into tasks.
+
+    Files in different partition folders may share a name, so the folders count, too.
+    """
+    file = F.regexp_extract("_metadata.file_path", r"([^/=]+=[^/]*/)*[^/]+$", 0)
+    return F.xxhash64(F.lit(str(seed)), file, F.col("_metadata.row_index"))
 
 
 def sample_exact(df: DataFrame, n: int, seed: int, draw=None) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
 from inspectra.operators import (
-    clusters, estimate, features, linkage, models, prepare, profiles, quality, ratings, sampling,
-    selection,
+    addresses, clusters, estimate, features, linkage, models, neighbours, prepare, profiles, quality, ratings, sampling, selection,
+    visits,
 )
 from inspectra.plans import flows
 from inspectra.session import materialize, new_output_dir
@@ -107,11 +107,49 @@ def unlinked_establishments(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.unlinked_establishments(flows.inspections(spark, data_dir), flows.responses(spark, data_dir))
 
 
+def address_variant_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proposed listings for establishments whose address is abbreviated or misspelt on one side."""
+    insp, resp = flows.inspections(spark, data_dir), flows.responses(spark, data_dir)
+    unlinked = clusters.unlinked_establishments(insp, resp).where(F.col("reason") == "no_listing_at_address")
+    return addresses.variant_links(insp, resp, unlinked)
+
+
 def violation_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per violation code, how often an establishment is cited for it again at its next visit."""
     return profiles.violation_repeats(flows.inspections(spark, data_dir))
 
 
+def time_to_losing_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per cuisine, how many establishments still have their A grade after how many days."""
+    return visits.time_to_losing_a(flows.inspections(spark, data_dir))
+
+
+def violation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which violation codes are cited together, and which sets of them go with which grade."""
+    return visits.violation_rules(flows.inspections(spark, data_dir))
+
+
+def code_profile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation codes per quarter, per year and for all time, from stored daily summaries."""
+    return visits.code_periods(materialize(visits.daily_code_summaries(flows.inspections(spark, data_dir)), "daily-codes"))
+
+
+def neighbour_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's rating beside those of the listings within 250 metres."""
+    return neighbours.neighbour_ratings(quality.listing_current(flows.responses(spark, data_dir), ["rating", "latitude", "longitude"]))
+
+
+def filter_class(spark: SparkSession, data_dir: str, grade: str = "C") -> DataFrame:
+    """The graded inspections of one grade."""
+    return prepare.filter_class(graded_inspections(spark, data_dir), grade)
+
+
+def first_n(spark: SparkSession, data_dir: str, n: int = 60) -> DataFrame:
+    """The first rows of the training features, the latest inspections first."""
+    rows = features_full(spark, data_dir)
+    return sampling.first_n(rows, n, [F.col("date_key").desc(), *[c for c in rows.columns if c != "date_key"]])
+
+
 # ------------------------------------------------------ recover, balance, profile
 
 def graded_inspections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from inspectra.plans import jobs
 from inspectra.operators import sampling
+from inspectra.session import new_output_dir
 
 
 def brute_smallest(rows, n_per_group, key_index, group_index):
@@ -147,3 +148,11 @@ def test_draws_from_files_do_not_depend_on_the_split(spark, sf_small):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert found[0] == found[1]
+
+
+def test_rows_of_partition_folders_have_draws_of_their_own(spark, sf_small):
+    folder = new_output_dir(spark, "by-boro")
+    rows = spark.read.parquet(f"{sf_small}/inspections.parquet").limit(2000).coalesce(1)
+    rows.write.partitionBy("boro").parquet(folder)
+    drawn = spark.read.parquet(folder).select(sampling.file_row_hash(42).alias("draw"))
+    assert drawn.distinct().count() == drawn.count() == rows.count()
