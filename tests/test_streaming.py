@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from inspectra.session import new_output_dir
 from inspectra.sources.schemas import INSPECTIONS
@@ -63,4 +64,37 @@ def test_files_that_arrive_out_of_order_lose_no_rows(spark):
         if i == 3:
             run()
     run()
-    assert sorted(r.camis for r in spark.read.parquet(table).collect()) == sorted([*days, 99])
+    assert sorted(r.camis for r in ingest.read_table(spark, table).collect()) == sorted([*days, 99])
+    # Another stream over the same feed finds every row in the table already.
+    ingest.start_ingest(spark, feed, table, new_output_dir(spark, "progress")).awaitTermination()
+    assert ingest.read_table(spark, table).count() == len(days) + 1
+
+
+def test_a_batch_that_broke_off_is_ingested_again(spark, monkeypatch):
+    feed, table, progress = (new_output_dir(spark, n) for n in ("feed", "table", "progress"))
+    deliver(spark, feed, FIRST)
+    marked = ingest.mark
+
+    def fail_at_the_end(session, path):
+        if "/finished/" in path:
+            raise OSError("lost")
+        marked(session, path)
+
+    monkeypatch.setattr(ingest, "mark", fail_at_the_end)
+    with pytest.raises(StreamingQueryException):
+        ingest.start_ingest(spark, feed, table, progress).awaitTermination()
+    assert ingest.read_table(spark, table).count() == 0
+    monkeypatch.undo()
+    for _ in range(2):
+        ingest.start_ingest(spark, feed, table, progress).awaitTermination()
+        assert sorted(r.camis for r in ingest.read_table(spark, table).collect()) == [1, 2]
+
+
+def test_the_profile_adds_up_over_batches_and_restarts(spark):
+    feed, snapshots, progress = (new_output_dir(spark, n) for n in ("feed", "snapshots", "progress"))
+    for rows in (FIRST, SECOND, FIRST + THIRD):
+        deliver(spark, feed, rows)
+        query = profile.start_code_profile(spark, feed, snapshots, progress)
+        query.awaitTermination()
+    found = {r.violation_code: tuple(r)[1:] for r in profile.latest_snapshot(spark, snapshots, query.id).collect()}
+    assert found == {"04L": (1, 0, 0, 12.0), "10F": (1, 1, 0, 14.5), "08A": (0, 0, 1, 40.0), "02G": (0, 0, 1, 30.0), "06D": (0, 0, 1, 30.0)}
