@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
 from inspectra.operators import (
-    addresses, clusters, estimate, features, linkage, models, neighbours, prepare, profiles, quality, ratings, sampling, selection,
-    visits,
+    addresses, clusters, comparison, estimate, features, linkage, listing_grades, models, neighbours, prepare, profiles, quality,
+    ratings, sampling, selection, visits,
 )
 from inspectra.plans import flows
 from inspectra.session import materialize, new_output_dir
@@ -119,6 +119,11 @@ def violation_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.violation_repeats(flows.inspections(spark, data_dir))
 
 
+def grade_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of three grade models, with violation codes as numbers or as grade shares."""
+    return comparison.compare_grade_models(balanced_sample(spark, data_dir))
+
+
 def time_to_losing_a(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cuisine, how many establishments still have their A grade after how many days."""
     return visits.time_to_losing_a(flows.inspections(spark, data_dir))
@@ -591,3 +596,22 @@ def rating_from_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_bias_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose rating is far from what their inspection history predicts."""
     return ratings.rating_bias(_listing_history(spark, data_dir))
+
+
+def listing_grade_suggestions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A suggested grade for every listed business that no inspection links to, learnt from listing data alone.
+
+    The importance of each listing feature is written to ``importances`` below ``out_dir``.
+    """
+    out_dir = out_dir or new_output_dir(spark, "listing-grades")
+    insp, resp = flows.inspections(spark, data_dir), flows.responses(spark, data_dir)
+    edges = materialize(clusters.link_edges(insp, resp), "link-edges")
+    listings = materialize(listing_grades.with_features(quality.listing_current(resp, listing_grades.FIELDS)), "listing-features")
+    history = ratings.listing_visits(edges, insp, quality.listing_latest_by_id(resp))
+    examples = materialize(listings.join(history.select("id", F.col("latest_grade").alias("grade")), "id"), "examples")
+    model, accuracy = listing_grades.learn_listing_grades(examples)
+    importances = model.featureImportances.toArray().tolist() if model else [0.0] * len(listing_grades.FEATURES)
+    spark.createDataFrame(list(zip(listing_grades.FEATURES, importances)), "feature string, importance double").write.parquet(
+        f"{out_dir}/importances")
+    unlinked = listing_grades.suggested(model, listings.join(edges, "id", "left_anti"))
+    return unlinked.drop("features").crossJoin(F.broadcast(accuracy))
