@@ -48,6 +48,8 @@ ANCHOR = 16
 CHUNK_BYTES = 3 << 20
 PLACE_BITS = 19
 SLICE_BYTES = (1 << PLACE_BITS) - 256
+#: Text whose blocks share a bucket, about; a bucket is compared in one task.
+BUCKET_BYTES = 64_000_000
 BASE = 0x9E3779B97F4A7C15 | 1
 LAST_ID = (1 << 63) - 1
 
@@ -209,7 +211,9 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     if not 2 * ANCHOR <= length <= 64 + ANCHOR - 1:
         raise ValueError("length must be from 32 to 79 bytes")
     spark, left = docs.sparkSession, length - ANCHOR
-    folder, buckets = new_output_dir(spark, "text-chunks"), 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = new_output_dir(spark, "text-chunks")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
     sent, answer = "chunk string, bucket int, keys binary, contents binary, docs binary", "chunk string, bucket int, answers binary"
     asked = "chunk string, bucket int, keys binary, around binary, first binary, last binary, docs binary"
     result = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
