@@ -21,7 +21,7 @@ from inspectra.operators import (
 from inspectra.plans import flows
 from inspectra.session import materialize, new_output_dir
 from inspectra.sources import readers, sinks
-from inspectra.sources.schemas import INSPECTION_COLUMNS, LINKED
+from inspectra.sources.schemas import LINKED
 
 
 # ---------------------------------------------------------------- link and roll up
@@ -463,23 +463,19 @@ def cuisine_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inspection_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Failing rows per rule; failing rows go to a quarantine folder, clean rows to a table."""
+    """Failing rows per rule; failing rows go to the folder ``table=quarantine``, the others to ``table=clean``."""
     flagged = quality.flag_rule_failures(flows.inspections(spark, data_dir), flows.violation_catalog(spark, data_dir))
     base = out_dir or new_output_dir(spark, "validation")
-    flagged.where(F.size("failed_rules") > 0).write.parquet(f"{base}/quarantine")
-    flagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.parquet(f"{base}/clean")
-    return quality.rule_failure_counts(spark.read.schema(flagged.schema).parquet(f"{base}/quarantine"))
+    return quality.rule_failure_counts(sinks.write_apart(flagged, base, F.size("failed_rules") > 0, "clean"))
 
 
 def late_record_quarantine(spark: SparkSession, data_dir: str, max_lag_days: int = 90,
                            out_dir: str | None = None) -> DataFrame:
-    """Rows loaded more than ``max_lag_days`` after the inspection; they go to a
-    quarantine table and the rest to the main table."""
+    """Rows loaded more than ``max_lag_days`` after the inspection; they go to the
+    folder ``table=quarantine`` and the rest to ``table=main``."""
     tagged = prepare.late_records(flows.inspections(spark, data_dir), max_lag_days)
     base = out_dir or new_output_dir(spark, "late-records")
-    tagged.where("is_late").drop("is_late").write.parquet(f"{base}/quarantine")
-    tagged.where(~F.col("is_late")).select(*INSPECTION_COLUMNS).write.parquet(f"{base}/main")
-    late = spark.read.parquet(f"{base}/quarantine")
+    late = sinks.write_apart(tagged, base, F.col("is_late"), "main")
     return late.select("camis", "inspection_date", "inspection_type", "violation_code", "record_date",
                        "lag_days")
 

@@ -212,8 +212,8 @@ def test_quarantine_jobs_partition_the_rows(spark, odd_dir):
     base = tempfile.mkdtemp(prefix="validate-", dir="/tmp") + "/v"
     counts = {r.rule: r.n_rows for r in jobs.inspection_validation(spark, odd_dir, out_dir=base).collect()}
     assert set(counts) == {"bad_date", "negative_score", "unknown_grade", "unknown_code", "bad_phone"}
-    bad = spark.read.parquet(f"{base}/quarantine")
-    clean = spark.read.parquet(f"{base}/clean")
+    bad = spark.read.parquet(f"{base}/table=quarantine")
+    clean = spark.read.parquet(f"{base}/table=clean")
     assert bad.count() + clean.count() == total
     exploded = bad.select(F.explode("failed_rules").alias("rule")).groupBy("rule").count().collect()
     assert {r.rule: r["count"] for r in exploded} == {k: v for k, v in counts.items() if v}
@@ -222,4 +222,4 @@ def test_quarantine_jobs_partition_the_rows(spark, odd_dir):
     late = jobs.late_record_quarantine(spark, odd_dir, 90, out_dir=base)
     n_late = late.count()
     assert late.where("lag_days <= 90").count() == 0
-    assert n_late + spark.read.parquet(f"{base}/main").count() == total
+    assert n_late + spark.read.parquet(f"{base}/table=main").count() == total
