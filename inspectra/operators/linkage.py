@@ -56,7 +56,7 @@ def common_words(names: DataFrame, name: str = "name", one_in: int = 1000) -> Da
     most ``one_in`` times as many as a name has words, however many names there are.
     """
     words = names.select(F.explode(F.array_distinct(C.name_tokens(name))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    common = words.join(F.broadcast(names.agg(F.count(F.lit(1)).alias("total"))), F.col("n") * one_in >= F.col("total"))
+    common = words.where(F.col("n") * one_in >= names.agg(F.count(F.lit(1))).scalar())
     return common.agg(F.map_from_entries(F.collect_list(F.struct("word", "n"))).alias("_common"))
 
 
@@ -114,8 +114,8 @@ def link_key_pairs(ins_keys: DataFrame, lst_keys: DataFrame, mode: str = "fuzzy"
         raise ValueError(f"unknown link mode {mode!r}")
     short = trivial_name_length(ratio, min_matches) if mode == "fuzzy" else -1
     if mode == "fuzzy":
-        common = F.broadcast(common_words(ins_keys))
-        left, right = left.crossJoin(common), right.crossJoin(common)
+        common = common_words(ins_keys).scalar()
+        left, right = left.withColumn("_common", common), right.withColumn("_common", common)
 
     def blocks(digits, tokens, own_tag, other_tag, own_words, other_words):
         phone = F.array(F.concat(F.lit("p:"), digits))
