@@ -21,13 +21,13 @@ from inspectra.operators.prepare import listing_occurrences, normalize_inspectio
 from inspectra.sources.schemas import LINKED_COLUMNS, LINKED_INSPECTION_SIDE, LINKED_LISTING_SIDE
 
 
-def _inspection_side(inspections: DataFrame) -> DataFrame:
+def inspection_side(inspections: DataFrame) -> DataFrame:
     """Distinct inspection-side link columns of rows that have an address."""
     norm = normalize_inspections(inspections)
     return norm.where(F.col("address").isNotNull()).select(*LINKED_INSPECTION_SIDE).distinct()
 
 
-def _listing_side(responses: DataFrame) -> DataFrame:
+def listing_side(responses: DataFrame) -> DataFrame:
     """Distinct listing-side link columns of businesses that have an address."""
     occ = listing_occurrences(responses, LINKED_LISTING_SIDE)
     return occ.where(F.col("address1").isNotNull()).distinct()
@@ -149,8 +149,12 @@ def link(inspections: DataFrame, responses: DataFrame, mode: str = "fuzzy",
     distinct, every (inspection row, listing row) combination occurs once, so
     no distinct is needed after the expansion joins.
     """
-    ins = _inspection_side(inspections)
-    lst = _listing_side(responses)
+    return link_sides(inspection_side(inspections), listing_side(responses), mode, ratio, min_matches, require_phone)
+
+
+def link_sides(ins: DataFrame, lst: DataFrame, mode: str = "fuzzy",
+               ratio: float = 0.8, min_matches: int = 0, require_phone: bool = False) -> DataFrame:
+    """Linked rows of the distinct rows of both sides, as :func:`inspection_side` and :func:`listing_side` give them."""
     ins_keys = ins.select("address", "name", "phone").distinct()
     lst_keys = lst.select("address1", "listing_name", "display_phone").distinct()
     pairs = link_key_pairs(ins_keys, lst_keys, mode, ratio, min_matches, require_phone)

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from inspectra.functions import columns as C
 from inspectra.operators import (
-    addresses, clusters, comparison, estimate, features, linkage, listing_grades, models, neighbours, prepare, profiles, quality,
-    ratings, sampling, selection, visits,
+    addresses, clusters, comparison, deliveries, estimate, features, linkage, listing_grades, models, neighbours, prepare, profiles,
+    quality, ratings, risk, sampling, selection, visits,
 )
 from inspectra.plans import flows
 from inspectra.session import materialize, new_output_dir
@@ -119,6 +119,17 @@ def violation_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.violation_repeats(flows.inspections(spark, data_dir))
 
 
+def link_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """What each quarter's delivery of inspections and listings adds to the linked rows, which are kept current in ``store``."""
+    return deliveries.deliver_quarters(flows.inspections(spark, data_dir), flows.responses(spark, data_dir),
+                                       store or new_output_dir(spark, "linked-store"))
+
+
+def next_visit_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Establishments ranked by the chance that their next inspection scores worse than an A."""
+    return risk.next_visit_risk(flows.inspections(spark, data_dir))
+
+
 def grade_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of three grade models, with violation codes as numbers or as grade shares."""
     return comparison.compare_grade_models(balanced_sample(spark, data_dir))
