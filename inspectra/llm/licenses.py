@@ -16,6 +16,7 @@ Null texts count as empty.  Repeated rows give repeated results.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -76,8 +77,9 @@ FAMILIES = {
 #: (what a text says around the name, confidence, which short names count), the surest first; the name stands at {}.
 FORMS = [
     (r"spdx licen[sc]e identifier {}", 1.0, "all"),
-    # The further licenses of an expression such as "MIT OR Apache-2.0".
-    (r"(?<=spdx licen[sc]e identifier [a-z0-9 ]{{1,60}} (or|and) ){}", 1.0, "all"),
+    # The further licenses of an expression such as "MIT OR Apache-2.0"; see EXPRESSION.
+    (r"(or|and|with): {}", 1.0, "all"),
+    (r"(opensource|spdx|gnu|choosealicense) (org|com) licen[sc]es?( old licen[sc]es)? {}", 0.95, "all"),
     (r"licen[sc]ed (to you )?under (the )?(terms of (the )?)?{}", 0.95, "all"),
     (r"(released|distributed|published|available|provided) under (the )?(terms of (the )?)?{}", 0.9, "all"),
     (r"under the (terms|conditions) of (the )?{}", 0.85, "all"),
@@ -88,12 +90,27 @@ FORMS = [
     (r"(a|the|this|see) {}", 0.55, "none"),
 ]
 
+#: An operator between the identifiers of one SPDX expression, however long.  It gets a colon, which no word contains.
+EXPRESSION = r"((?:spdx licen[sc]e identifier|(?!^)\G)(?: [^ ]+){1,6}?) (or|and|with)(?= )"
+
+#: Words searched at a time, and words seen on either side of them; the longest match has fewer than 30.
+STRETCH, AROUND = 100, 30
+
+#: The Creative Commons licenses that an address names by their short form, the more particular first.
+CC_ADDRESSES = ("by nc nd", "by nc sa", "by nc", "by nd", "by sa", "by")
+
 #: Statements that name no license of a family: (label, keywords, expression, confidence).
 STATEMENTS = [
     ("mit", ("permission is",), r"permission is hereby granted free of charge to any person obtaining a copy", 1.0),
     ("isc", ("permission to",), r"permission to use copy modify and or distribute this software for any purpose", 1.0),
     ("bsd", ("redistribution",), r"redistribution and use in source and binary forms with or without modification", 1.0),
     ("python", ("identifier python",), r"spdx licen[sc]e identifier python 2 0", 1.0),
+    *((f"cc-{name.replace(' ', '-')}", ("creativecommons",), f"creativecommons org licen[sc]es {name}", 0.95) for name in CC_ADDRESSES),
+    ("cc0", ("creativecommons",), r"creativecommons org publicdomain zero", 0.95),
+    ("public-domain", ("creativecommons",), r"creativecommons org publicdomain mark", 0.95),
+    ("apache-2.0", ("apache org",), r"apache org licen[sc]es licen[sc]e 2 0", 0.95),
+    ("mpl-2.0", ("mozilla org",), r"mozilla org (en us )?mpl 2 0", 0.95),
+    ("unlicense", ("unlicense org",), r"unlicense org", 0.95),
     ("reserved", ("rights reserved", "rights are reserved"), r"all rights (are )?reserved", 0.8),
     ("reserved", ("not be reproduced", "not be copied", "not be redistributed"),
      r"(may|must) not be (reproduced|copied|redistributed)", 0.7),
@@ -120,15 +137,48 @@ def signature_rules() -> list[Rule]:
     return [Rule(label, keys, f" {expression}(?= )", i, sure) for i, (label, keys, expression, sure) in enumerate(found)]
 
 
+def _spaces(text: Column) -> Column:
+    return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+
+
+def _once(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value worked out once and not wherever it is used."""
+    return F.transform(F.array(value), then)[0]
+
+
 def _spans(words: Column, rule: Column) -> Column:
     """Where a rule's expression matches: the lengths of the gaps and matches before each match add up to its start."""
     both = F.struct(F.regexp_extract_all(words, rule["expression"], F.lit(0)).alias("found"),
                     F.split(words, rule["expression"]).alias("gaps"))
     length = lambda parts: F.aggregate(parts, F.lit(0), lambda a, x: a + F.length(x))
-    return F.flatten(F.transform(F.array(both), lambda b: F.transform(b["found"], lambda text, i: F.struct(
+    return _once(both, lambda b: F.transform(b["found"], lambda text, i: F.struct(
         (length(F.slice(b["gaps"], F.lit(1), i + 1)) + length(F.slice(b["found"], F.lit(1), i))).alias("start"),
         F.length(text).alias("length"), rule["label"].alias("label"), rule["priority"].alias("priority"),
-        rule["confidence"].alias("confidence")))))
+        rule["confidence"].alias("confidence"))))
+
+
+def _stretches(words: Column) -> Column:
+    """(first, words): the text in overlapping stretches, each with the place of the first word that is its own."""
+    cut = lambda w, first: F.array_join(F.slice(w, F.greatest(first - AROUND, F.lit(0)) + 1, F.least(first, F.lit(AROUND)) + STRETCH + AROUND), " ")
+    return _once(F.split(F.trim(words), " "), lambda w: F.transform(
+        F.sequence(F.lit(0), F.size(w) - 1, F.lit(STRETCH)),
+        lambda first: F.struct(first.alias("first"), F.concat(F.lit(" "), cut(w, first), F.lit(" ")).alias("words"))))
+
+
+def _detections(stretch: Column, keywords: list[str], rules: Column) -> Column:
+    """The detections that begin among a stretch's own words, places and lengths in words."""
+    words, first = stretch["words"], stretch["first"]
+    present = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(words, k))
+    tried = _once(present, lambda p: F.when(F.size(p) > 0, F.filter(rules, lambda r: F.arrays_overlap(r["keywords"], p))))
+    covers = lambda a, b: ((a["priority"] < b["priority"]) & (a["start"] <= b["start"])
+                           & (a["start"] + a["length"] >= b["start"] + b["length"]))
+    kept = _once(F.flatten(F.transform(tried, lambda r: _spans(words, r))),
+                 lambda found: F.filter(found, lambda x: ~F.exists(found, lambda y: covers(y, x))))
+    placed = F.transform(kept, lambda x: F.struct(
+        (F.greatest(first - AROUND, F.lit(0)) + _spaces(F.left(words, x["start"] + 1)) - 1).alias("start"),
+        _spaces(F.substr(words, x["start"] + 1, x["length"])).alias("length"), x["label"].alias("label"), x["priority"].alias("priority"),
+        x["confidence"].alias("confidence")))
+    return F.filter(placed, lambda x: (x["start"] >= first) & (x["start"] < first + STRETCH))
 
 
 def _rule_table(rules: list[Rule]) -> Column:
@@ -139,8 +189,8 @@ def _rule_table(rules: list[Rule]) -> Column:
 def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, rules: list[Rule] | None = None) -> DataFrame:
     """Phrase places and license detections of every document.
 
-    ``detections`` holds (start, length, label, priority, confidence) over the
-    text's words joined by single spaces.  ``labels`` joins the phrases' labels
+    ``detections`` holds (start, length, label, priority, confidence), places
+    and lengths counted in words.  ``labels`` joins the phrases' labels
     with the detections'.  ``score`` is how likely the text carries a license
     statement: the surest detection's confidence, 0.5 at least where a phrase
     stands, else 0.
@@ -159,24 +209,20 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] | None = None, rules:
     places, firsts, lasts, labels = [], [], [], []
     for phrase, label in phrases.items():
         has, between = F.contains("words", F.lit(f" {phrase} ")), F.lit(f" {phrase} ")
-        spaces = lambda text: F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
         places.append(F.when(has, F.regexp_count("words", F.lit(f" {phrase}(?= )"))).otherwise(0))
-        firsts.append(F.when(has, spaces(F.substring_index("words", f" {phrase} ", 1))))
-        lasts.append(F.when(has, F.col("n_words") - len(phrase.split()) - spaces(F.substring_index("words", f" {phrase} ", -1))))
+        firsts.append(F.when(has, _spaces(F.substring_index("words", f" {phrase} ", 1))))
+        lasts.append(F.when(has, F.col("n_words") - len(phrase.split()) - _spaces(F.substring_index("words", f" {phrase} ", -1))))
         labels.append(F.when(has, F.lit(label)))
     one = lambda pick, columns: pick(*columns) if len(columns) > 1 else columns[0]
-    present = F.filter(F.array(*map(F.lit, keywords)), lambda k: F.contains(F.col("words"), k))
-    # In an array of one, the keywords are looked up once and not for every rule.
-    tried = F.flatten(F.transform(F.array(present), lambda p: F.filter(_rule_table(rules), lambda r: F.arrays_overlap(r["keywords"], p))))
+    table = _rule_table(rules)
+    marked = F.when(F.contains("words", F.lit(" identifier ")), F.regexp_replace("words", EXPRESSION, "$1 $2:")).otherwise(F.col("words"))
+    found = F.flatten(F.transform(_stretches(marked), lambda s: F.coalesce(_detections(s, keywords, table), F.array())))
     d = d.select(
         "doc_id", "n_words", F.coalesce(sum(places, F.lit(0)), F.lit(0)).cast("long").alias("n_base"),
         one(F.least, firsts).cast("long").alias("first_word"), one(F.greatest, lasts).cast("long").alias("last_word"),
         F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))).alias("base_labels"),
-        F.when(F.col("words").isNotNull(), F.flatten(F.transform(tried, lambda r: _spans(F.col("words"), r)))).alias("found"))
-    covers = lambda a, b: ((a["priority"] < b["priority"]) & (a["start"] <= b["start"])
-                           & (a["start"] + a["length"] >= b["start"] + b["length"]))
-    d = d.withColumn("detections", F.coalesce(
-        F.filter("found", lambda x: ~F.exists(F.col("found"), lambda y: covers(y, x))), F.array().cast(d.schema["found"].dataType)))
+        F.when(F.col("words").isNotNull(), found).alias("detections"))
+    d = d.withColumn("detections", F.coalesce("detections", F.array().cast(d.schema["detections"].dataType)))
     surest = F.array_max(F.transform("detections", lambda x: x["confidence"]))
     return d.select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels",
