@@ -12,7 +12,8 @@ shuffled index.  Files are written under a name of the attempt and then renamed,
 so a repeated or doubled task leaves one whole file.
 
 Null texts count as empty: the end token alone.  A null doc_id is kept as null.
-Rows that repeat a doc_id get a record each, in no set order.
+Rows that repeat a doc_id get a record each, ordered by text, so that a repeated
+task writes the same file again.
 """
 
 from __future__ import annotations
@@ -81,7 +82,7 @@ def write_records(docs: DataFrame, folder: str | None = None, tokenizer: str | N
                 if rows:
                     yield record_batch(rows, arrow)
 
-    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(run, INDEX).write.parquet(f"{folder}/index")
     return folder
 
