@@ -9,9 +9,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from inspectra.operators import linkage, sampling
+from inspectra.operators import deliveries, linkage, sampling
 from inspectra.plans import flows
-from inspectra.sources.schemas import INSPECTIONS, LISTING_RESPONSES
+from inspectra.session import new_output_dir
+from inspectra.sources.schemas import INSPECTIONS, LINKED_INSPECTION_SIDE, LISTING_RESPONSES
 
 
 @pytest.fixture
@@ -52,6 +53,20 @@ def test_linking_and_recovery_shuffle_inspection_rows_once(tables, no_broadcast)
     assert shuffled(linked, "critical_flag") == 1
 
 
+def test_deliveries_leave_stored_rows_where_they_are(spark, tables, no_broadcast):
+    store = new_output_dir(spark, "store")
+    deliveries.deliver(store, "first", *tables, buckets=4)
+    assert deliveries.bucket_count(spark, store, 9) == 4
+    earlier, matches = (spark.table(deliveries.bucketed_table(spark, store, t, 4)) for t in ("inspections", "matches"))
+    brought = deliveries.placed(linkage.inspection_side(tables[0]), 4, "address", "name").distinct()
+    left = deliveries.unknown(brought, earlier, LINKED_INSPECTION_SIDE)
+    assert left.count() == 0
+    assert shuffled(left, "critical_flag") == 1  # the rows that are brought
+    new_matches = deliveries.placed(matches.drop("place"), 4, "address", "name")
+    assert shuffled(deliveries.expanded(earlier, new_matches), "critical_flag") == 0
+    assert deliveries.expanded(earlier, new_matches).count() == linkage.link_listings(*tables).count() > 0
+
+
 def test_sampling_shuffles_only_the_cut_bucket(spark, tmp_path, no_broadcast):
     spark.range(5000).select(F.lit("A").alias("g"), "id", F.lit("x").alias("wide")).write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows")
