@@ -107,18 +107,17 @@ def code_weight_lookup(code_counts: DataFrame, joint_counts: DataFrame, chunk: i
     """Weights of every code of every restaurant, by 0-based place in its sorted list.
 
     ``code_counts`` has (phone, violation_code, n).  A running sum over a
-    restaurant's distinct codes gives the places of each; they are written out
-    in chunks, so a long list is never held as one array.
+    restaurant's distinct codes gives the places of each.  Codes get their
+    weights first and are then written out in chunks, so repeats are never
+    moved between tasks and a long list is never held as one array.
     """
     before = Window.partitionBy("phone").orderBy("violation_code").rowsBetween(Window.unboundedPreceding, -1)
     first = code_counts.withColumn("_first", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    end = F.col("_first") + F.col("n") - 1
-    chunks = first.withColumn("_at", F.explode(F.sequence("_first", end, F.lit(chunk).cast("long"))))
-    places = chunks.withColumn("position", F.explode(F.sequence("_at", F.least(end, F.col("_at") + chunk - 1))))
     w = _weights_for_join(joint_counts)
-    joined = places.join(w, places["violation_code"] == w["_wcode"], "left").crossJoin(
-        F.broadcast(_total(joint_counts))
-    )
+    weighted = first.join(w, first["violation_code"] == w["_wcode"], "left").crossJoin(F.broadcast(_total(joint_counts)))
+    end = F.col("_first") + F.col("n") - 1
+    chunks = weighted.withColumn("_at", F.explode(F.sequence("_first", end, F.lit(chunk).cast("long"))))
+    joined = chunks.withColumn("position", F.explode(F.sequence("_at", F.least(end, F.col("_at") + chunk - 1))))
     n = F.col("_n_total").cast("double")
     return joined.select(
         "phone",

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from inspectra.operators import deliveries, linkage, sampling
+from inspectra.operators import deliveries, estimate, linkage, sampling
 from inspectra.plans import flows
 from inspectra.session import new_output_dir
 from inspectra.sources.schemas import INSPECTIONS, LINKED_INSPECTION_SIDE, LISTING_RESPONSES
@@ -75,6 +75,16 @@ def test_sampling_shuffles_only_the_cut_bucket(spark, tmp_path, no_broadcast):
     assert shuffled(sample, "wide") == 2  # collapsing and ranking the rows of the cut bucket
 
 
+def test_repeated_codes_get_weights_before_they_are_written_out(spark, tmp_path, no_broadcast):
+    spark.createDataFrame([("p1", "04L", 3), ("p1", "10F", 2)], "phone string, violation_code string, n long").write.parquet(f"{tmp_path}/counts")
+    joint = spark.createDataFrame([("04L", 1, 2, 1, 4)], "violation_code string, n_a long, n_b long, n_c long, n_total long")
+    places = estimate.code_weight_lookup(spark.read.parquet(f"{tmp_path}/counts"), joint)
+    assert [tuple(r)[1:] for r in places.orderBy("position").collect()] == [(i, "04L", 0.25, 0.5, 0.25) for i in range(3)] + [
+        (i, "10F", 0.0, 0.0, 0.0) for i in (3, 4)]
+    assert shuffled(places, "violation_code") > 0
+    assert shuffled(places, "position") == 0
+
+
 def test_known_grade_equals_recovery_over_linked_rows(tables):
     linked = linkage.link_listings(*tables).collect()
     best = {}
