@@ -48,6 +48,13 @@ def test_libsvm_dense_round_trip(spark):
     assert Counter((r.label, tuple(r.f)) for r in back.collect()) == Counter((r[0], r[1:]) for r in rows)
 
 
+def test_libsvm_text_takes_little_space(spark, tmp_path):
+    rows = spark.range(0, 5000, 1, 1).selectExpr("1.0D AS label", *[f"(id % {d}) / {d}D AS f{d}" for d in (3, 7, 11)])
+    sinks.write_libsvm(rows, f"{tmp_path}/o", "label", ["f3", "f7", "f11"])
+    text = sum(len(r.value) + 1 for r in spark.read.text(f"{tmp_path}/o").collect())
+    assert 0 < sum(f.stat().st_size for f in tmp_path.glob("o/part-*")) < text / 3
+
+
 def brute_chi2(pairs):
     n = len(pairs)
     rows = Counter(v for v, _ in pairs)
