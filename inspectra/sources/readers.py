@@ -108,6 +108,7 @@ def parse_failures(df: DataFrame) -> DataFrame:
 
 
 # What a text must look like, and parse as, to fit a type; the first type that every value of a column fits is its own.
+# A text that fits one of the numeric types, the first three, fits those after it, too. The others share no texts.
 _DATE, _TIME, _ZONE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?", r" ?(Z|UTC|[+-][0-9]{2}:?[0-9]{2})"
 CSV_TYPES = {
     "int": r"[+-]?[0-9]+",
@@ -119,6 +120,16 @@ CSV_TYPES = {
 }
 
 
+def first_type(value: Column) -> Column:
+    """The place in ``CSV_TYPES`` of the first type that a text fits, one past the last if it fits none; null for an empty text."""
+    looks_like = lambda *patterns: value.rlike(f"^({'|'.join(patterns)})\\z")
+    none = F.lit(len(CSV_TYPES))
+    first = F.coalesce(*[F.when(looks_like(pattern) & value.try_cast(kind).isNotNull(), i)
+                         for i, (kind, pattern) in enumerate(CSV_TYPES.items())], none)
+    # Most texts look like no type at all: one search tells, instead of one for each type.
+    return F.when(value != "", F.when(looks_like(*CSV_TYPES.values()), first).otherwise(none))
+
+
 def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
     """(position, column_name, data_type) of every column of a headered CSV, judged by all its values.
 
@@ -127,18 +138,16 @@ def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
     rows = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(path)
     names = [normalize_header(c).lower() for c in rows.columns]
     rows = rows.toDF(*[f"c{i}" for i in range(len(names))])
-
-    def misfits(i: int, kind: str, pattern: str) -> Column:
-        value = F.col(f"c{i}")
-        fits = value.rlike(f"^({pattern})\\z") & value.try_cast(kind).isNotNull()
-        return F.count_if((value != "") & ~fits).alias(f"{kind}{i}")
-
-    found = rows.agg(*[F.count_if(F.col(f"c{i}") != "").alias(f"n{i}") for i in range(len(names))],
-                     *[misfits(i, *kind) for i in range(len(names)) for kind in CSV_TYPES.items()])
-    kind_of = lambda i: F.when(F.col(f"n{i}") == 0, "string").otherwise(F.coalesce(
-        *[F.when(F.col(f"{kind}{i}") == 0, kind) for kind in CSV_TYPES], F.lit("string")))
-    return found.select(F.inline(F.array(*[F.struct(
-        F.lit(i).alias("position"), F.lit(name).alias("column_name"), kind_of(i).alias("data_type")) for i, name in enumerate(names)])))
+    # One row per value: the test of a text is one small expression, however many columns there are.
+    values = rows.select(F.posexplode(F.array(*rows.columns)).alias("position", "value"))
+    found = values.select("position", first_type(F.col("value")).alias("type")).groupBy("position").agg(
+        F.min("type").alias("least"), F.max("type").alias("most"))
+    numeric = F.col("most") <= list(CSV_TYPES).index("double")
+    kind = F.array(*[F.lit(k) for k in [*CSV_TYPES, "string"]])[F.col("most")]
+    # Joined to the header, as a file without rows has columns, too.
+    header = spark.range(1).select(F.posexplode(F.array(*[F.lit(n) for n in names])).alias("position", "column_name"))
+    return header.join(found, "position", "left").select(
+        "position", "column_name", F.when(numeric | (F.col("least") == F.col("most")), kind).otherwise("string").alias("data_type"))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -140,6 +140,20 @@ def test_csv_types_follow_every_value(spark):
     assert got == [(i, c.lower().replace(" ", "_"), k) for i, (c, k) in enumerate(zip(columns, kinds))]
 
 
+def test_csv_types_of_mixed_columns_and_of_no_rows(spark):
+    columns = {"DAY OR TIME": ["2024-01-02", "2024-01-02 03:04"], "FLAG OR INT": ["true", "1"], "INT OR REAL": ["7", "7.5"], "TEXT OR INT": ["x", "7"]}
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{c}` string" for c in columns))
+    for rows, kinds in ((df, ["string", "string", "double", "string"]), (df.limit(0), ["string"] * 4)):
+        sinks.write_csv(rows, out := tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/o")
+        assert [r.data_type for r in readers.infer_csv_schema(spark, out).orderBy("position").collect()] == kinds
+
+
+def test_csv_types_test_each_text_in_one_place(spark):
+    sinks.write_csv(spark.createDataFrame([("1", "x", "2024-01-02")], "a string, b string, c string"), out := tempfile.mkdtemp(prefix="csv-", dir="/tmp") + "/o")
+    plan = readers.infer_csv_schema(spark, out)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("as timestamp)") == 1  # not once for every column
+
+
 def test_random_forest_job_on_tables(spark, sf_small):
     out = jobs.random_forest_grades(spark, sf_small).collect()
     assert [r.feature for r in out] == list(features.FULL_FEATURES)
